@@ -1,0 +1,25 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Per-key lookup tables (one row per symbol, per book, ...) up to this many rows
+# are broadcast; larger ones go through a shuffle join, where adaptive execution
+# splits a skewed key.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialize a lookup table into the checkpoint folder and broadcast it only
+    if its row count is within ``max_rows``; otherwise return it for a shuffle join.
+
+    The reliable checkpoint both fixes the table for the count and the join
+    (no recomputation) and cuts its lineage, so a lost executor re-reads it
+    instead of recomputing the aggregate that built it.
+    """
+    fixed = small.checkpoint(eager=True)
+    if fixed.count() <= max_rows:
+        return F.broadcast(fixed)
+    return fixed
