@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailrisk.workspace import ensure_checkpoint_dir
+
 # Per-key lookup tables (one row per symbol, per book, ...) up to this many rows
 # are broadcast; larger ones go through a shuffle join, where adaptive execution
 # splits a skewed key.
@@ -19,6 +21,7 @@ def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     (no recomputation) and cuts its lineage, so a lost executor re-reads it
     instead of recomputing the aggregate that built it.
     """
+    ensure_checkpoint_dir(small.sparkSession)
     fixed = small.checkpoint(eager=True)
     if fixed.count() <= max_rows:
         return F.broadcast(fixed)

@@ -52,9 +52,11 @@ def with_previous(
     )
     carry_in = last.withColumn(
         "_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(_B))
-    ).select(*keys, _B, "_carry")
+    ).select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(_B).alias("_k_b"), "_carry")
 
-    joined = df.join(carry_in, [*keys, _B], "left")
+    # Null-safe on the keys, so a NULL group (e.g. rows without a method) is a group of its own.
+    cond = [df[k].eqNullSafe(carry_in[f"_k_{k}"]) for k in keys] + [df[_B] == carry_in["_k_b"]]
+    joined = df.join(carry_in, cond, "left").drop(*[f"_k_{k}" for k in keys], "_k_b")
     w = Window.partitionBy(*keys, _B).orderBy(F.col(ts), F.col(tie))
     first = F.row_number().over(w) == 1
     out = joined.withColumn("_first", first)
