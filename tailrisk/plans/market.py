@@ -235,3 +235,127 @@ def daily_pnl_build_job(spark: SparkSession, data_dir: str, position_size: int =
 def var_pnl_from_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored VaR and ES against daily one-unit P&L derived from ticks."""
     return pnl.var_pnl_from_ticks(read_table(spark, data_dir, "risk_metrics"), _ticks(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the deterministic jobs above return; the test suite compares
+# each job with it.
+# ---------------------------------------------------------------------------
+
+_VALID_TICKS_CTE = r"""
+valid AS (
+  SELECT DISTINCT seq, symbol, ts, price FROM trade_ticks
+  WHERE symbol IS NOT NULL AND NOT regexp_matches(symbol, '^\s*$') AND ts IS NOT NULL
+    AND price > 0 AND NOT isnan(price) AND NOT isinf(price)
+)"""
+
+_MOVES_CTE = f"""{_VALID_TICKS_CTE},
+moves AS (
+  SELECT seq, symbol, ts, price, lag(price) OVER (PARTITION BY symbol ORDER BY ts, seq) AS prev_price
+  FROM valid
+),
+returns AS (
+  SELECT seq, symbol, ts, 100.0 * ln(price / prev_price) AS return_pct FROM moves WHERE prev_price IS NOT NULL
+),
+losses AS (
+  SELECT seq, symbol, ts, prev_price - price AS loss FROM moves WHERE prev_price IS NOT NULL
+)"""
+
+WINDOWED_LAST_PRICE_SQL = f"""
+WITH {_VALID_TICKS_CTE},
+w AS (SELECT *, time_bucket(INTERVAL 30 SECONDS, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start FROM valid)
+SELECT symbol, window_start, window_start + INTERVAL 30 SECONDS AS window_end,
+       arg_max(price, (ts, seq)) AS current_price, max(ts) AS tick_ts, arg_max(seq, (ts, seq)) AS tick_seq
+FROM w GROUP BY symbol, window_start
+"""
+
+LOG_RETURNS_SQL = f"""
+WITH {_MOVES_CTE}
+SELECT seq, symbol, ts, return_pct FROM returns
+"""
+
+HISTORICAL_VAR_SQL = f"""
+WITH {_MOVES_CTE}
+SELECT symbol, CAST(count(*) AS BIGINT) AS n_losses, quantile_cont(loss, 0.95) AS threshold,
+       CASE WHEN quantile_cont(loss, 0.95) < 0 THEN 0.0 ELSE quantile_cont(loss, 0.95) END AS var_95
+FROM losses GROUP BY symbol
+"""
+
+HISTORICAL_EXPECTED_SHORTFALL_SQL = f"""
+WITH {_MOVES_CTE},
+t AS (SELECT symbol, quantile_cont(loss, 0.95) AS threshold FROM losses GROUP BY symbol),
+a AS (
+  SELECT t.symbol, t.threshold,
+         avg(loss) FILTER (WHERE loss > t.threshold) AS m_gt, count(*) FILTER (WHERE loss > t.threshold) AS n_gt,
+         avg(loss) FILTER (WHERE loss >= t.threshold) AS m_ge, count(*) FILTER (WHERE loss >= t.threshold) AS n_ge
+  FROM losses JOIN t USING (symbol) GROUP BY t.symbol, t.threshold
+),
+e AS (
+  SELECT symbol, threshold,
+         CASE WHEN n_gt > 0 THEN m_gt WHEN n_ge > 0 THEN m_ge ELSE threshold END AS es,
+         CASE WHEN n_gt > 0 THEN n_gt WHEN n_ge > 0 THEN n_ge ELSE 0 END AS tail_count
+  FROM a
+)
+SELECT symbol, threshold, CASE WHEN es < 0 THEN 0.0 ELSE es END AS es_95, CAST(tail_count AS BIGINT) AS tail_count
+FROM e
+"""
+
+REALIZED_LOSS_HISTOGRAM_SQL = f"""
+WITH {_MOVES_CTE},
+r AS (
+  SELECT symbol, count(*) AS n,
+         CASE WHEN min(loss) = max(loss) THEN min(loss) - 0.5 ELSE min(loss) END AS lo,
+         CASE WHEN min(loss) = max(loss) THEN max(loss) + 0.5 ELSE max(loss) END AS hi
+  FROM losses GROUP BY symbol
+),
+b AS (
+  SELECT l.symbol, least(CAST(floor((l.loss - r.lo) / ((r.hi - r.lo) / 5.0)) AS INTEGER) + 1, 5) AS bin
+  FROM losses l JOIN r USING (symbol)
+),
+c AS (SELECT symbol, bin, count(*) AS cnt FROM b GROUP BY symbol, bin),
+g AS (SELECT r.*, CAST(bins.bin AS INTEGER) AS bin FROM r, range(1, 6) AS bins(bin))
+SELECT g.symbol, g.bin, g.lo + (g.bin - 1) * ((g.hi - g.lo) / 5.0) AS lower, g.lo + g.bin * ((g.hi - g.lo) / 5.0) AS upper,
+       CAST(coalesce(c.cnt, 0) AS BIGINT) AS count, 100.0 * coalesce(c.cnt, 0) / g.n AS pct
+FROM g LEFT JOIN c ON g.symbol = c.symbol AND g.bin = c.bin
+"""
+
+REALIZED_VOLATILITY_SQL = f"""
+WITH {_MOVES_CTE},
+last20 AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, seq DESC) AS _rk FROM returns
+  ) WHERE _rk <= 20
+)
+SELECT symbol, stddev_pop(return_pct) / 100.0 * sqrt(252.0) AS realized_vol, CAST(count(*) AS INTEGER) AS n_returns
+FROM last20 GROUP BY symbol
+"""
+
+ROLLING_REALIZED_VOLATILITY_SQL = f"""
+WITH {_MOVES_CTE}
+SELECT seq, symbol, ts, stddev_pop(return_pct) OVER w / 100.0 * sqrt(252.0) AS realized_vol,
+       CAST(count(*) OVER w AS INTEGER) AS window_size
+FROM returns WINDOW w AS (PARTITION BY symbol ORDER BY ts, seq ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+_DAILY_CTE = f"""{_VALID_TICKS_CTE},
+daily AS (
+  SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS day,
+         arg_min(price, (ts, seq)) AS opening_price, arg_max(price, (ts, seq)) AS closing_price
+  FROM valid GROUP BY symbol, CAST(timezone('UTC', ts) AS DATE)
+)"""
+
+DAILY_PNL_BUILD_SQL = f"""
+WITH {_DAILY_CTE}
+SELECT symbol, day, opening_price, closing_price, (closing_price - opening_price) / opening_price AS actual_return,
+       (closing_price - opening_price) * 100.0 AS actual_pnl, 100 AS position_size
+FROM daily
+"""
+
+VAR_PNL_FROM_TICKS_SQL = f"""
+WITH {_DAILY_CTE}
+SELECT m.metric_id, m.ts, m.symbol, m.var_95, m.es_95, d.closing_price - d.opening_price AS actual_pnl,
+       coalesce(abs(d.closing_price - d.opening_price) > m.var_95, false) AS var_breach,
+       coalesce(abs(d.closing_price - d.opening_price) > m.es_95, false) AS es_breach
+FROM risk_metrics m LEFT JOIN daily d ON m.symbol = d.symbol AND CAST(timezone('UTC', m.ts) AS DATE) = d.day
+"""

@@ -165,3 +165,215 @@ def backtest_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def var_pnl_daily_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored VaR and ES against booked P&L of the same symbol and day."""
     return pnl.var_pnl_daily_join(_metrics(spark, data_dir), read_table(spark, data_dir, "booked_pnl"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the jobs above return; the test suite compares each job with it.
+# ---------------------------------------------------------------------------
+
+_LATEST_CTE = """
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, metric_id DESC) AS _rn
+    FROM risk_metrics
+  ) WHERE _rn = 1
+)"""
+
+LATEST_METRICS_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT symbol, metric_id, ts, current_price, var_95, es_95, volatility_forecast, volatility_method FROM latest
+"""
+
+CURRENT_RISK_RANKING_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT CAST(row_number() OVER (ORDER BY var_95 DESC NULLS FIRST, symbol ASC) AS INTEGER) AS risk_rank,
+       symbol, current_price, var_95, es_95, volatility_forecast, ts
+FROM latest
+"""
+
+PORTFOLIO_SUMMARY_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT round(coalesce(sum(var_95), 0.0), 2) AS portfolio_var,
+       round(coalesce(sum(es_95), 0.0), 2) AS portfolio_es,
+       CAST(count(symbol) AS BIGINT) AS num_assets,
+       arg_min(ts, symbol) AS ts,
+       max(ts) AS latest_ts
+FROM latest
+"""
+
+ASSET_RISK_RATIO_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT symbol, round(current_price, 2) AS price, round(var_95, 2) AS var, round(es_95, 2) AS es,
+       round(CASE WHEN current_price IS NULL OR current_price = 0 OR var_95 IS NULL THEN NULL
+                  ELSE var_95 / current_price * 100.0 END, 2) AS var_pct
+FROM latest
+"""
+
+RISK_BAND_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT symbol, var_95,
+       CASE WHEN var_95 > 15 THEN 'high' WHEN var_95 > 8 THEN 'medium' ELSE 'low' END AS band,
+       volatility_forecast * 100.0 AS vol_pct
+FROM latest
+"""
+
+VAR_ATTRIBUTION_SQL = f"""
+WITH {_LATEST_CTE}, v AS (SELECT * FROM latest WHERE var_95 IS NOT NULL),
+t AS (SELECT sum(var_95) AS total FROM v)
+SELECT CAST(row_number() OVER (ORDER BY var_95 DESC, symbol ASC) AS INTEGER) AS contribution_rank,
+       symbol, var_95 AS var_contribution,
+       CASE WHEN t.total = 0 THEN NULL ELSE var_95 / t.total END AS share
+FROM v, t
+"""
+
+RECENT_METRICS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ts DESC, metric_id DESC) AS INTEGER) AS row_rank,
+       metric_id, ts, symbol, current_price, var_95, es_95
+FROM risk_metrics ORDER BY ts DESC, metric_id DESC LIMIT 5
+"""
+
+VAR_HISTORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ts, metric_id) AS INTEGER) AS position, metric_id, ts,
+       round(var_95, 2) AS var, round(es_95, 2) AS es, round(current_price, 2) AS price
+FROM risk_metrics
+WHERE symbol = 'QZTR' AND ts > TIMESTAMPTZ '2024-04-26 15:00:00+00' AND ts <= TIMESTAMPTZ '2024-04-26 21:00:00+00'
+"""
+
+VAR_CHANGE_SQL = """
+SELECT metric_id, ts, symbol, current_price, var_95, es_95, volatility_forecast,
+       lag(var_95) OVER w AS prev_var, var_95 - lag(var_95) OVER w AS var_change
+FROM risk_metrics WINDOW w AS (PARTITION BY symbol ORDER BY ts, metric_id)
+"""
+
+_COMPACT_CTE = """
+compact AS (
+  SELECT * FROM risk_metrics WHERE window_start IS NULL
+  UNION ALL
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, window_start
+                                 ORDER BY ts DESC, batch_id DESC NULLS LAST, metric_id ASC) AS _rn
+    FROM risk_metrics WHERE window_start IS NOT NULL
+  ) WHERE _rn = 1
+)"""
+
+METRICS_WINDOW_COMPACTION_SQL = f"""
+WITH {_COMPACT_CTE}
+SELECT metric_id, ts, symbol, current_price, var_95, es_95, num_simulations, volatility_forecast,
+       volatility_method, garch_params, window_start, window_end, batch_id
+FROM compact
+"""
+
+_OBS_CTE = f"""{_COMPACT_CTE},
+lookback AS (
+  SELECT * FROM compact
+  WHERE ts > TIMESTAMPTZ '2024-03-30 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-04-29 00:00:00+00'
+),
+obs AS (
+  SELECT metric_id, symbol, volatility_method, ts, current_price, var_95,
+         lag(current_price) OVER w AS previous_price,
+         lag(current_price) OVER w - current_price AS actual_loss,
+         lag(var_95) OVER w AS prev_var,
+         row_number() OVER w AS _rn
+  FROM lookback WINDOW w AS (PARTITION BY symbol ORDER BY ts, metric_id)
+)"""
+
+REALIZED_LOSS_SQL = f"""
+WITH {_OBS_CTE}
+SELECT metric_id, symbol, ts, previous_price, current_price, actual_loss, var_95 FROM obs WHERE _rn > 1
+"""
+
+
+def _backtest_sql(var_col: str, group: str, extra: str) -> str:
+    return f"""
+WITH {_OBS_CTE},
+stats AS (
+  SELECT {group}, CAST(count_if(coalesce(actual_loss > {var_col}, false)) AS DOUBLE) AS x,
+         CAST(count(*) AS DOUBLE) AS n
+  FROM obs WHERE _rn > 1 GROUP BY {group}
+),
+lr AS (
+  SELECT *, CASE WHEN x = 0 OR x = n THEN NULL
+                 ELSE 2 * (x * ln((x / n) / 0.05) + (n - x) * ln((1 - x / n) / 0.95)) END AS raw
+  FROM stats
+)
+SELECT {group}, {extra}
+       CAST(x AS INTEGER) AS breach_count, CAST(n AS INTEGER) AS total_observations, x / n AS breach_rate,
+       {"0.05 AS expected_breach_rate," if extra else ""}
+       CASE WHEN raw <= 0 THEN 0.0 ELSE raw END AS kupiec_lr_stat,
+       coalesce(CASE WHEN raw <= 0 THEN 0.0 ELSE raw END < 3.84, false) AS test_passed
+FROM lr
+"""
+
+
+VAR_BACKTEST_RUN_SQL = _backtest_sql("var_95", "symbol", "DATE '2024-04-29' AS test_date, 30 AS lookback_days,")
+VAR_BACKTEST_PRIOR_SQL = _backtest_sql("prev_var", "symbol", "DATE '2024-04-29' AS test_date, 30 AS lookback_days,")
+METHOD_BACKTEST_COMPARISON_SQL = f"""
+WITH {_OBS_CTE.replace("PARTITION BY symbol ORDER BY", "PARTITION BY symbol, volatility_method ORDER BY")},
+stats AS (
+  SELECT symbol, volatility_method, CAST(count_if(coalesce(actual_loss > var_95, false)) AS DOUBLE) AS x,
+         CAST(count(*) AS DOUBLE) AS n
+  FROM obs WHERE _rn > 1 GROUP BY symbol, volatility_method
+),
+lr AS (
+  SELECT *, CASE WHEN x = 0 OR x = n THEN NULL
+                 ELSE 2 * (x * ln((x / n) / 0.05) + (n - x) * ln((1 - x / n) / 0.95)) END AS raw
+  FROM stats
+)
+SELECT symbol, volatility_method, CAST(x AS INTEGER) AS breach_count, CAST(n AS INTEGER) AS total_observations,
+       x / n AS breach_rate, CASE WHEN raw <= 0 THEN 0.0 ELSE raw END AS kupiec_lr_stat,
+       coalesce(CASE WHEN raw <= 0 THEN 0.0 ELSE raw END < 3.84, false) AS test_passed
+FROM lr
+"""
+
+ROLLING_BREACH_LOG_SQL = f"""
+WITH {_COMPACT_CTE},
+pairs AS (
+  SELECT metric_id, ts, symbol, var_95 AS predicted_var,
+         lag(current_price) OVER w - current_price AS actual_loss, row_number() OVER w AS _rn
+  FROM compact WINDOW w AS (PARTITION BY symbol ORDER BY ts, metric_id)
+),
+obs AS (
+  SELECT *, coalesce(actual_loss > predicted_var, false) AS breach FROM pairs WHERE _rn > 1
+),
+rolled AS (
+  SELECT *,
+    sum(CAST(breach AS INTEGER)) OVER r AS x,
+    count(*) OVER r AS n
+  FROM obs WINDOW r AS (PARTITION BY symbol ORDER BY ts RANGE BETWEEN INTERVAL 100 DAYS PRECEDING AND CURRENT ROW)
+)
+SELECT metric_id, ts, symbol, predicted_var, actual_loss, breach,
+       x / n AS breach_rate_100d,
+       CAST((n * 5 + 50) // 100 AS INTEGER) AS expected_breaches_100d,
+       CAST(x AS INTEGER) AS actual_breaches_100d
+FROM rolled
+"""
+
+LATEST_BACKTEST_SQL = """
+SELECT symbol, result_id, breach_rate, expected_breach_rate, test_passed, test_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol
+                               ORDER BY test_date DESC, created_at DESC NULLS LAST, result_id DESC) AS _rn
+  FROM backtest_results
+) WHERE _rn = 1
+"""
+
+BACKTEST_SCORECARD_SQL = """
+SELECT symbol, test_date, total_observations, breach_count, breach_rate * 100.0 AS breach_rate_pct,
+       expected_breach_rate * 100.0 AS expected_rate_pct, kupiec_lr_stat,
+       CASE WHEN test_passed THEN 'PASS' ELSE 'FAIL' END AS verdict
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol
+                               ORDER BY test_date DESC, created_at DESC NULLS LAST, result_id DESC) AS _rn
+  FROM backtest_results
+) WHERE _rn = 1
+"""
+
+VAR_PNL_DAILY_JOIN_SQL = """
+SELECT m.metric_id, p.pnl_id, m.ts, m.symbol, m.current_price, m.var_95, m.es_95, p.actual_pnl,
+       coalesce(abs(p.actual_pnl) > m.var_95, false) AS var_breach,
+       coalesce(abs(p.actual_pnl) > m.es_95, false) AS es_breach
+FROM risk_metrics m
+LEFT JOIN booked_pnl p
+  ON m.symbol = p.symbol
+ AND CAST(timezone('UTC', m.ts) AS DATE) = CAST(timezone('UTC', p.ts) AS DATE)
+"""

@@ -8,33 +8,32 @@ uses and filters reach the Parquet reader as pushed predicates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-SCHEMAS: dict[str, StructType] = {
-    "trade_ticks": StructType.fromDDL(
+SCHEMAS: dict[str, str] = {
+    "trade_ticks": (
         "seq BIGINT, symbol STRING, price DOUBLE, ts TIMESTAMP, volume BIGINT, received_at TIMESTAMP"
     ),
-    "tick_messages": StructType.fromDDL(
+    "tick_messages": (
         "msg_partition INT, msg_offset BIGINT, msg_key BINARY, msg_value BINARY, msg_time TIMESTAMP"
     ),
-    "feed_frames": StructType.fromDDL(
+    "feed_frames": (
         "frame_id BIGINT, connection_id STRING, received_at TIMESTAMP, payload STRING"
     ),
-    "risk_metrics": StructType.fromDDL(
+    "risk_metrics": (
         "metric_id BIGINT, ts TIMESTAMP, symbol STRING, current_price DOUBLE, var_95 DOUBLE, es_95 DOUBLE, "
         "num_simulations INT, volatility_forecast DOUBLE, volatility_method STRING, garch_params STRING, "
         "window_start TIMESTAMP, window_end TIMESTAMP, batch_id BIGINT"
     ),
-    "backtest_results": StructType.fromDDL(
+    "backtest_results": (
         "result_id BIGINT, test_date DATE, symbol STRING, lookback_days INT, breach_count INT, "
         "total_observations INT, breach_rate DOUBLE, expected_breach_rate DOUBLE, kupiec_lr_stat DOUBLE, "
         "test_passed BOOLEAN, created_at TIMESTAMP"
     ),
-    "booked_pnl": StructType.fromDDL(
+    "booked_pnl": (
         "pnl_id BIGINT, ts TIMESTAMP, symbol STRING, opening_price DOUBLE, closing_price DOUBLE, "
         "actual_return DOUBLE, actual_pnl DOUBLE, position_size INT"
     ),
-    "positions": StructType.fromDDL(
+    "positions": (
         "position_id BIGINT, book STRING, symbol STRING, quantity INT, opened_at TIMESTAMP"
     ),
 }

@@ -52,16 +52,27 @@ def message_stream(spark: SparkSession, path: str | None = None, kafka: dict[str
             F.col("value").alias("msg_value"),
             F.col("timestamp").alias("msg_time"),
         )
-    return spark.readStream.schema(SCHEMAS["tick_messages"]).parquet(path)
+    return file_stream(spark, path, SCHEMAS["tick_messages"])
 
 
-def tick_file_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS["trade_ticks"])
+def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of Parquet files under ``path``; a path naming a single file
+    streams that file from its folder."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)
 
 
+def tick_file_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    return file_stream(spark, path, SCHEMAS["trade_ticks"], files_per_batch)
+
+
 def message_tie():
     """Arrival order within the topic: partition, then offset."""
     return F.col("msg_partition").cast("long") * F.lit(1 << _OFFSET_BITS) + F.col("msg_offset")
