@@ -128,12 +128,30 @@ def with_monte_carlo_risk(
     fixed by ``num_simulations``, not by the data.
     """
     spark = df.sparkSession
-    profile = F.broadcast(shock_profile(spark, params))
-    sig = F.lit(params.sigma) if sigma is None else sigma
+    profile = shock_profile(spark, params)
     v = F.col(value)
-    _, var_u, es_u = unit_risk(sig, v < 0, params)
     scale = F.abs(v)
-    out = df.crossJoin(profile).withColumns({var_col: scale * var_u, es_col: scale * es_u})
+    if sigma is None:
+        # One volatility for every row: the unit factors are constants, so they
+        # are evaluated once on the one-row profile and each row only scales them.
+        sig = F.lit(params.sigma)
+        _, var_l, es_l = unit_risk(sig, F.lit(False), params)
+        _, var_s, es_s = unit_risk(sig, F.lit(True), params)
+        factors = F.broadcast(
+            profile.select(
+                var_l.alias("_var_long"), es_l.alias("_es_long"), var_s.alias("_var_short"), es_s.alias("_es_short")
+            )
+        )
+        short = v < 0
+        out = df.crossJoin(factors).withColumns(
+            {
+                var_col: scale * F.when(short, F.col("_var_short")).otherwise(F.col("_var_long")),
+                es_col: scale * F.when(short, F.col("_es_short")).otherwise(F.col("_es_long")),
+            }
+        )
+        return out.drop("_var_long", "_es_long", "_var_short", "_es_short")
+    _, var_u, es_u = unit_risk(sigma, v < 0, params)
+    out = df.crossJoin(F.broadcast(profile)).withColumns({var_col: scale * var_u, es_col: scale * es_u})
     return out.drop("z_long_lo", "z_long_hi", "tail_long", "z_short_lo", "z_short_hi", "tail_short", "frac")
 
 
