@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tailrisk.functions.columns import floor_at_zero
 from tailrisk.operators.joins import sized_broadcast
 from tailrisk.operators.ticks import tick_moves
+from tailrisk.workspace import materialize
 
 # Rank accuracy of the quantile sketches: rank error at most n / SKETCH_ACCURACY.
 SKETCH_ACCURACY = 10_000
@@ -51,16 +52,19 @@ def exact_quantile(
     )
     stats = sized_broadcast(stats)
     joined = values.select(key, value).join(stats, key)
-    below = joined.groupBy(key).agg(
-        F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
-        F.count_if((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))).alias("_inside"),
-    )
-    # Rank distinct values inside the bracket: ties collapse to one row with a count.
-    cand = (
-        joined.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-        .groupBy(key, value)
+    # One pass: values below the bracket collapse into one counted row per key
+    # (a NULL value), values inside it are counted per distinct value (ties
+    # collapse), values above it are dropped.
+    v = F.col(value)
+    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
+    counted = (
+        joined.where((v < F.col("_lo")) | inside)
+        .groupBy(key, F.when(inside, v).alias(value))
         .agg(F.count("*").alias("_c"))
     )
+    below = counted.where(F.col(value).isNull()).select(key, F.col("_c").alias("_below"))
+    cand = counted.where(F.col(value).isNotNull())
+    below = stats.select(key).join(below, key, "left").select(key, F.coalesce("_below", F.lit(0)).alias("_below"))
     w = Window.partitionBy(key).orderBy(F.col(value)).rowsBetween(Window.unboundedPreceding, 0)
     spans = (
         cand.join(below, key)
@@ -98,7 +102,7 @@ def exact_quantile(
 
 def historical_var(ticks: DataFrame, confidence: float = 0.95) -> DataFrame:
     """Historical VaR per symbol: (symbol, n_losses, threshold, var_95)."""
-    q = exact_quantile(tick_losses(ticks), "symbol", "loss", confidence)
+    q = exact_quantile(materialize(tick_losses(ticks)), "symbol", "loss", confidence)
     return q.select(
         "symbol",
         F.col("n").alias("n_losses"),
@@ -132,7 +136,7 @@ def expected_shortfall(losses: DataFrame, thresholds: DataFrame, key: str = "sym
 
 
 def historical_expected_shortfall(ticks: DataFrame, confidence: float = 0.95) -> DataFrame:
-    losses = tick_losses(ticks)
+    losses = materialize(tick_losses(ticks))
     thresholds = exact_quantile(losses, "symbol", "loss", confidence)
     return expected_shortfall(losses, thresholds)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tailrisk.workspace import ensure_checkpoint_dir
+
 _ID_BITS = 33
 
 
@@ -17,7 +19,12 @@ def rank_by(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame
     is its position in its partition plus the row count of all earlier
     partitions, taken from a table with one row per partition.
     """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    # The input is read twice (row counts per partition, then the rows), so it
+    # is fixed once in the reliable checkpoint folder rather than recomputed.
+    df = df.checkpoint(eager=True)
+    parts = max(spark.sparkContext.defaultParallelism, 1)
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     pid = F.spark_partition_id()
     tagged = ranged.withColumn("_pid", pid).withColumn(

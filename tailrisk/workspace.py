@@ -65,3 +65,10 @@ def ship_package(spark: SparkSession) -> None:
     )
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Fix a DataFrame that is read more than once into the reliable
+    checkpoint folder, cutting its lineage (never a local checkpoint)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
