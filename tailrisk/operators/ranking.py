@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrisk.workspace import ensure_checkpoint_dir
+from tailrisk.workspace import materialize
 
+# monotonically_increasing_id() holds the partition above this many bits of position.
 _ID_BITS = 33
 
 
@@ -18,27 +19,25 @@ def rank_by(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame
     large table spreads evenly), sorted within partitions, and each row's rank
     is its position in its partition plus the row count of all earlier
     partitions, taken from a table with one row per partition.
+
+    Every run of a range partitioning samples bounds of its own, so the
+    partitioned rows are stored once, with their positions, and both the row
+    counts and the ranks come from that copy.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    # The input is read twice (row counts per partition, then the rows), so it
-    # is fixed once in the reliable checkpoint folder rather than recomputed.
-    df = df.checkpoint(eager=True)
-    parts = max(spark.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    pid = F.spark_partition_id()
-    tagged = ranged.withColumn("_pid", pid).withColumn(
-        "_local", F.monotonically_increasing_id() - pid.cast("long") * F.lit(1 << _ID_BITS)
-    )
-    sizes = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", _ID_BITS)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy(part.alias("_part"))
+        .agg(F.count("*").alias("_rows"))
+        .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
     )
+    position = F.col("_place") - F.shiftleft("_part", _ID_BITS)
     return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_off") + F.col("_local") + 1).cast("int"))
-        .drop("_pid", "_local", "_off")
+        placed.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_before") + position + 1).cast("int"))
+        .drop("_part", "_place", "_before")
     )
