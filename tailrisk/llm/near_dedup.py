@@ -8,12 +8,15 @@ to one given bin, so every coordinate is filled.  A long text needs two or
 three rounds instead of one pass for each coordinate.
 
 Documents whose sketches agree on a whole band meet in a bucket.  Buckets may
-hold a large share of all documents, so their pairs are not listed.  Instead a
-few leaders of each bucket are compared with its other members, links are
-confirmed on the full shingle sets, and linked documents join one component.
-Members of one component need no further comparison; buckets where more than
-one component is left choose new leaders until none is left.  So every pair
-that shares a bucket is either compared or already connected.
+hold a large share of all documents, so their pairs are not listed.  First each
+document is compared with the one that meets most others in its buckets, which
+is as a rule the text that the others were copied from.  Links are confirmed on
+the full shingle sets, and linked documents join one component.  Members of one
+component need no further comparison.  Where a bucket still has several,
+documents leave it that hold too many shingles of their own to be linked with
+any other member, and a few leaders are compared with all others, until one
+component is left.  So every pair that shares a bucket is compared, already
+connected, or known to be too different.
 """
 
 from __future__ import annotations
@@ -23,9 +26,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from tailrisk.llm.components import connected_components
 from tailrisk.llm.tables import read_corpus_table, whole_text
@@ -70,7 +72,7 @@ def sketches(sets: list[np.ndarray], coordinates: int = COORDINATES) -> np.ndarr
     sketch = np.full(len(sets) * coordinates, empty)
     open_bins = np.full(len(sets), coordinates)
     for step in range(2 * coordinates):
-        value = mixed(shingles + np.uint64(step + 1) * np.uint64(0x9E3779B97F4A7C15))
+        value = mixed(shingles + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % 2**64))
         place = value % np.uint64(coordinates) if step < coordinates else np.uint64(step - coordinates)
         slot = owner * coordinates + np.asarray(place).astype("int64")
         free = sketch[slot] == empty
@@ -118,45 +120,93 @@ def sketched(documents: DataFrame, words: int) -> DataFrame:
 
 
 def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
-    """(doc_id, shingles): the full sets, as packed 64-bit hashes."""
+    """(doc_id, shingles): the full sets, as 64-bit hashes."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 rows = batch.iloc[at : at + TEXTS_AT_ONCE]
-                packed = [shingle_set(text, words).tobytes() for text in rows["text"]]
-                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "shingles": packed})
+                hashes = [shingle_set(text, words).view("int64") for text in rows["text"]]
+                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "shingles": hashes})
 
-    return documents.select("doc_id", whole_text().alias("text")).mapInPandas(sets, "doc_id long, shingles binary")
+    return documents.select("doc_id", whole_text().alias("text")).mapInPandas(sets, "doc_id long, shingles array<long>")
 
 
-@F.pandas_udf(LongType())
-def shared_shingles(left: pd.Series, right: pd.Series) -> pd.Series:
-    """How many shingles two packed sets have in common."""
-    common = lambda a, b: len(np.intersect1d(np.frombuffer(a, "u8"), np.frombuffer(b, "u8"), assume_unique=True))
-    return pd.Series([common(a, b) for a, b in zip(left, right)], dtype="int64")
+def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+    common = F.size(F.array_intersect("_left", "_right"))
+    either = F.size("_left") + F.size("_right") - common
+    return materialize(
+        pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_right")), "b")
+        .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_left")), "a")
+        .where(common * 100 >= either * percent)
+        .select("a", "b")
+    )
+
+
+def _ordered_pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def pairs_with_centre(members: DataFrame) -> DataFrame:
+    """Each document with the member of its buckets that meets most others."""
+    centre = F.max(F.struct("meets", (-F.col("doc_id")).alias("minus_id"))).alias("_centre")
+    centres = members.groupBy("bucket").agg(centre)
+    nearest = members.join(centres, "bucket").groupBy("doc_id").agg(F.max("_centre").alias("_centre"))
+    return nearest.select("doc_id", (-F.col("_centre.minus_id")).alias("_other")).where("doc_id != _other").select(
+        *_ordered_pair("doc_id", "_other")
+    ).distinct()
 
 
-def _pairs_to_compare(members: DataFrame, leaders_at_most: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """(pairs of different components to compare, leaders of this step)."""
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("_size"), F.min("component").alias("_least"))
-    rank = F.row_number().over(
-        Window.partitionBy("bucket").orderBy(F.col("component") == F.col("_least"), "component", "doc_id")
+def own_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(doc_id, own_shingles): how many shingles of a document no other member
+    has.  It cannot share those with any of them."""
+    shingles = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select(
+        "doc_id", F.explode("shingles").alias("shingle")
     )
-    most = max(leaders_at_most, SMALL_BUCKET)
-    leaders = (
-        members.join(buckets, "bucket")
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") <= most)
-        .where((F.col("_rank") <= leaders_at_most) | (F.col("_size") <= SMALL_BUCKET))
-        .select("bucket", F.col("doc_id").alias("_leader"), F.col("n_shingles").alias("_n"), F.col("component").alias("_of"))
+    own = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("_last"))
+    return own.where("doc_id = _last").groupBy("doc_id").agg(F.count("*").alias("own_shingles"))
+
+
+def unsettled(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """The members, with their component, of buckets that hold several components,
+    without those that no other member of the bucket can be linked with."""
+    members = members.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    members = materialize(members)
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("_n"), F.min("n_shingles").alias("_least"))
+    buckets = (
+        parts.groupBy("bucket")
+        .agg(
+            F.count("*").alias("_parts"), F.sum("_n").alias("bucket_size"), F.min("_least").alias("_least"),
+            F.max(F.struct("_n", "component")).alias("_main"),
+        )
+        .where("_parts > 1")
+        .select("bucket", "bucket_size", "_least", F.col("_main.component").alias("main"))
+    )
+    smallest_partner = F.greatest("_least", F.ceil(F.col("n_shingles") * percent / 100))
+    return members.join(buckets, "bucket").where(
+        F.col("most_shared") * (100 + percent) >= (F.col("n_shingles") + smallest_partner) * percent
+    ).drop("_least")
+
+
+def pairs_with_leaders(members: DataFrame, leaders_at_most: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(pairs to compare, leaders by bucket).  Documents outside a bucket's main
+    component lead first."""
+    order = [F.col("component") == F.col("main"), F.desc("meets"), F.col("doc_id")]
+    leaders = materialize(
+        members.withColumn("_rank", F.row_number().over(Window.partitionBy("bucket").orderBy(*order)))
+        .where(F.col("_rank") <= max(leaders_at_most, SMALL_BUCKET))
+        .where((F.col("_rank") <= leaders_at_most) | (F.col("bucket_size") <= SMALL_BUCKET))
+        .select(
+            "bucket", F.col("doc_id").alias("_leader"), F.col("n_shingles").alias("_n"),
+            F.col("component").alias("_of"), F.col("most_shared").alias("_shared"),
+        )
     )
-    leaders = materialize(leaders)
     pairs = (
         members.join(leaders, "bucket")
         .where(F.col("component") != F.col("_of"))
-        .where(F.least("n_shingles", "_n") * 100 >= F.greatest("n_shingles", "_n") * percent)
-        .select(F.least("doc_id", "_leader").alias("a"), F.greatest("doc_id", "_leader").alias("b"))
+        .where(F.least("most_shared", "_shared") * (100 + percent) >= (F.col("n_shingles") + F.col("_n")) * percent)
+        .select(*_ordered_pair("doc_id", "_leader"))
         .distinct()
     )
     return pairs, leaders.select("bucket", F.col("_leader").alias("doc_id"))
@@ -173,38 +223,34 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     """
     ship_package(documents.sparkSession)
     rows = materialize(sketched(documents, words))
+    # Equal sets are one class, known by its smallest doc_id.
     classes = materialize(
         rows.where("n_shingles > 0")
         .groupBy("set_id")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     )
     in_buckets = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = in_buckets.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1").select("bucket")
-    members = materialize(in_buckets.join(shared, "bucket", "left_semi").withColumn("component", F.col("doc_id")))
-    candidates = members.select("doc_id").distinct()
-    sets = materialize(shingle_sets(documents.join(candidates, "doc_id", "left_semi"), words))
-
-    links = None
-    components = members.select("doc_id", F.col("doc_id").alias("component")).limit(0)
-    leaders_at_most = 1
-    while not members.isEmpty():
-        pairs, leaders = _pairs_to_compare(members, leaders_at_most, percent)
-        common = shared_shingles("_left", "_right")
-        found = materialize(
-            pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_right")), "b")
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_left")), "a")
-            .select("a", "b", common.alias("_common"), ((F.length("_left") + F.length("_right")) / 8).alias("_both"))
-            .where(F.col("_common") * 100 >= (F.col("_both") - F.col("_common")) * percent)
-            .select("a", "b")
-        )
-        links = found if links is None else links.unionByName(found)
+    shared = in_buckets.groupBy("bucket").agg(F.count("*").alias("_size")).where("_size > 1")
+    members = materialize(in_buckets.join(shared, "bucket"))
+    meets = members.groupBy("doc_id").agg(F.sum("_size").alias("meets"))
+    members = materialize(members.drop("_size").join(meets, "doc_id"))
+    sets = materialize(shingle_sets(documents.join(meets.select("doc_id"), "doc_id", "left_semi"), words))
+
+    links = confirmed_links(pairs_with_centre(members), sets, percent)
+    components = connected_components(links)
+    members = unsettled(members.withColumn("most_shared", F.col("n_shingles")), components, percent)
+    members = materialize(members.drop("component", "bucket_size", "main", "most_shared"))
+    own = own_shingles(members, sets)
+    members = members.join(own, "doc_id", "left").withColumn(
+        "most_shared", F.col("n_shingles") - F.coalesce("own_shingles", F.lit(0))
+    ).drop("own_shingles")
+    leaders_at_most = SMALL_BUCKET
+    while not (left := materialize(unsettled(members, components, percent))).isEmpty():
+        pairs, leaders = pairs_with_leaders(left, leaders_at_most, percent)
+        links = links.unionByName(confirmed_links(pairs, sets, percent))
         components = connected_components(links)
-        members = members.join(leaders, ["bucket", "doc_id"], "left_anti").drop("component")
-        members = members.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        members = materialize(members)
-        unsettled = members.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
-        members = materialize(members.join(unsettled.where("_a < _b").select("bucket"), "bucket", "left_semi"))
-        leaders_at_most = max(SMALL_BUCKET, leaders_at_most * 4)
+        members = left.join(leaders, ["bucket", "doc_id"], "left_anti").drop("component", "bucket_size", "main")
+        leaders_at_most *= 4
 
     component_of = materialize(
         classes.join(components, "doc_id", "left").select("set_id", F.coalesce("component", "doc_id").alias("component_id"))
