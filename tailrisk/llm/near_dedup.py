@@ -15,7 +15,8 @@ the full shingle sets, and linked documents join one component.  Members of one
 component need no further comparison.  Where a bucket still has several,
 documents leave it that hold too many shingles of their own to be linked with
 any other member, and a few leaders are compared with all others, until one
-component is left.  So every pair that shares a bucket is compared, already
+component is left.  The first leaders come from the largest component, which
+most others join; later ones are those that did not.  So every pair that shares a bucket is compared, already
 connected, or known to be too different.
 """
 
@@ -40,6 +41,8 @@ COORDINATES = BANDS * BAND_ROWS
 TEXTS_AT_ONCE = 256
 # In buckets of up to this many documents all of them lead at once.
 SMALL_BUCKET = 8
+# For so many steps, one document of a bucket's largest component leads.
+JOINING_STEPS = 4
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -189,10 +192,13 @@ def unsettled(members: DataFrame, components: DataFrame, percent: int) -> DataFr
     ).drop("_least")
 
 
-def pairs_with_leaders(members: DataFrame, leaders_at_most: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """(pairs to compare, leaders by bucket).  Documents outside a bucket's main
-    component lead first."""
-    order = [F.col("component") == F.col("main"), F.desc("meets"), F.col("doc_id")]
+def pairs_with_leaders(
+    members: DataFrame, leaders_at_most: int, from_main: bool, percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """(pairs to compare, leaders by bucket).  Leaders come from the bucket's main
+    component first, or else from outside it first."""
+    in_main = F.col("component") == F.col("main")
+    order = [F.desc(in_main) if from_main else in_main, F.xxhash64("bucket", "doc_id"), F.col("doc_id")]
     leaders = materialize(
         members.withColumn("_rank", F.row_number().over(Window.partitionBy("bucket").orderBy(*order)))
         .where(F.col("_rank") <= max(leaders_at_most, SMALL_BUCKET))
@@ -244,13 +250,15 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     members = members.join(own, "doc_id", "left").withColumn(
         "most_shared", F.col("n_shingles") - F.coalesce("own_shingles", F.lit(0))
     ).drop("own_shingles")
-    leaders_at_most = SMALL_BUCKET
+    step = 0
     while not (left := materialize(unsettled(members, components, percent))).isEmpty():
-        pairs, leaders = pairs_with_leaders(left, leaders_at_most, percent)
+        joining = step < JOINING_STEPS
+        leaders_at_most = 1 if joining else SMALL_BUCKET * 4 ** (step - JOINING_STEPS)
+        pairs, leaders = pairs_with_leaders(left, leaders_at_most, joining, percent)
         links = links.unionByName(confirmed_links(pairs, sets, percent))
         components = connected_components(links)
         members = left.join(leaders, ["bucket", "doc_id"], "left_anti").drop("component", "bucket_size", "main")
-        leaders_at_most *= 4
+        step += 1
 
     component_of = materialize(
         classes.join(components, "doc_id", "left").select("set_id", F.coalesce("component", "doc_id").alias("component_id"))
