@@ -30,7 +30,7 @@ BATCH = 256
 EPOCHS = 6
 RATE = 0.01
 SEED = 11
-WINDOWS_AT_ONCE = 2048
+WINDOWS_AT_ONCE = 1024
 UNKNOWN = "und"
 
 
@@ -68,6 +68,33 @@ class Direction:
             states[t] = state
         return states
 
+    def read(self, tokens: np.ndarray) -> np.ndarray:
+        """The states that ``run`` gives, as (steps, units, windows).  Units stand
+        first and results go to arrays that are used again, for speed.  With
+        sigmoid(x) = (tanh(x / 2) + 1) / 2, the halves are put in the weights."""
+        u, n = UNITS, tokens.shape[1]
+        into, back = self.into.copy(), self.back.T * np.float32(0.5)
+        into[:, : 2 * u] *= 0.5
+        states, state = np.empty((len(tokens), u, n), "float32"), np.zeros((u, n), "float32")
+        x, fed = np.empty((n, 3 * u), "float32"), np.empty((3 * u, n), "float32")
+        gates, new, apart = fed[: 2 * u], np.empty((u, n), "float32"), np.empty((u, n), "float32")
+        for token, following in zip(tokens, states):
+            np.take(into, token, axis=0, out=x, mode="clip")
+            np.matmul(back, state, out=fed)
+            gates += x.T[: 2 * u]
+            np.tanh(gates, out=gates)
+            np.multiply(gates[u:], fed[2 * u :], out=new)
+            new += fed[2 * u :]
+            new += x.T[2 * u :]
+            np.tanh(new, out=new)
+            np.subtract(state, new, out=apart)
+            np.add(state, new, out=following)
+            apart *= gates[:u]
+            following += apart
+            following *= 0.5
+            state = following
+        return states
+
     def slopes(self, tokens: np.ndarray, kept: list, above: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Gradients of both weight tables, given those of the states."""
         u = UNITS
@@ -141,12 +168,15 @@ class ByteLanguageModel:
         return odds
 
     def position_probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """(windows, positions, languages) for rows of bytes."""
+        """(positions, languages, windows) for rows of bytes."""
         tokens = np.ascontiguousarray(rows.T)
-        logits = self.ways[0].run(tokens) @ self.out[:UNITS]
-        logits += self.ways[1].run(tokens[::-1])[::-1] @ self.out[UNITS:-1]
-        logits += self.out[-1]
-        return self._probabilities(logits).transpose(1, 0, 2)
+        odds = self.out[:UNITS].T @ self.ways[0].read(tokens)
+        odds += self.out[UNITS:-1].T @ self.ways[1].read(tokens[::-1])[::-1]
+        odds += self.out[-1][:, None]
+        odds -= odds.max(1, keepdims=True)
+        np.exp(odds, out=odds)
+        odds /= odds.sum(1, keepdims=True)
+        return odds
 
     def document_probabilities(self, texts: list[str]) -> np.ndarray:
         """Mean over all positions of each text, (texts, languages)."""
@@ -156,7 +186,9 @@ class ByteLanguageModel:
         total = np.zeros((len(texts), len(self.languages)))
         for at in range(0, len(rows), WINDOWS_AT_ONCE):
             part = rows[at : at + WINDOWS_AT_ONCE]
-            pooled = np.einsum("wpl,wp->wl", self.position_probabilities(part), (part != 0).astype("float32"))
+            chances = self.position_probabilities(part)
+            chances *= (part.T != 0)[:, None, :]
+            pooled = chances.sum(0).T
             np.add.at(total, owner[at : at + WINDOWS_AT_ONCE], pooled)
         return total / np.maximum(total.sum(1, keepdims=True), 1e-9)
 
