@@ -21,7 +21,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrisk.llm.tables import read_corpus_table, whole_text
@@ -93,25 +93,28 @@ def sent_model(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def encoded(spark: SparkSession, text: Column, model_path: str) -> Column:
-    """Struct of ``ids`` (array<int>, with begin and end ids) and ``decoded`` text."""
+def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
+    """(doc_id, ids, decoded) of every document: its ids with begin and end ids,
+    and the text that they decode to.  Null texts count as empty and have those
+    two ids only.  Results leave a worker a few texts at a time, which bounds
+    its memory."""
+    spark = documents.sparkSession
     ship_package(spark)
     name = sent_model(spark, model_path)
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = list(codec(name).encode(batch))
-            yield pd.DataFrame({"ids": [np.asarray(i, "int32") for i in ids], "decoded": map(codec(name).decode, ids)})
-
-    return encode(text)
-
-
-def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
-    """(doc_id, ids, decoded) of every document; null texts count as empty and
-    have the begin and end ids only."""
-    row = encoded(documents.sparkSession, whole_text(), model_path)
-    return documents.select("doc_id", row.alias("_row")).select("doc_id", "_row.ids", "_row.decoded")
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = batch.iloc[at : at + TEXTS_AT_ONCE]
+                ids = list(codec(name).encode(rows["text"]))
+                yield pd.DataFrame({
+                    "doc_id": rows["doc_id"].to_numpy(),
+                    "ids": [np.asarray(i, "int32") for i in ids],
+                    "decoded": [codec(name).decode(i) for i in ids],
+                })
+
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    return texts.mapInPandas(encode, "doc_id long, ids array<int>, decoded string")
 
 
 def encoded_digests(documents: DataFrame, model_path: str) -> DataFrame:
