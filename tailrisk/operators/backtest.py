@@ -45,6 +45,16 @@ def within_lookback(metrics: DataFrame, as_of: dt.datetime, lookback_days: int,
     return metrics.where((F.col(ts) > F.lit(start)) & (F.col(ts) <= F.lit(as_of)))
 
 
+def final_within_lookback(metrics: DataFrame, as_of: dt.datetime, lookback_days: int) -> DataFrame:
+    """Final revisions with as_of - lookback < ts <= as_of.
+
+    A window's final revision has its greatest ts, so rows before the lookback
+    can go first, in the scan.  Rows after ``as_of`` must stay until revisions
+    are settled."""
+    recent = metrics.where(F.col("ts") > F.lit(as_of - dt.timedelta(days=lookback_days)))
+    return within_lookback(compact_metrics(recent), as_of, lookback_days)
+
+
 def realized_losses(
     metrics: DataFrame,
     group: list[str] | None = None,
@@ -104,7 +114,7 @@ def var_backtest(
     VaR (``same_row``) or the previous row's forecast (``prior``).
     """
     group = group or ["symbol"]
-    obs = realized_losses(within_lookback(compact_metrics(metrics), as_of, lookback_days), group)
+    obs = realized_losses(final_within_lookback(metrics, as_of, lookback_days), group)
     var_col = "var_95" if alignment == "same_row" else "prev_var"
     out = backtest_stats(obs, group, confidence, var=var_col)
     return out.select(
@@ -177,6 +187,7 @@ def backtest_scorecard(results: DataFrame) -> DataFrame:
 __all__ = [
     "compact_metrics",
     "within_lookback",
+    "final_within_lookback",
     "realized_losses",
     "breach_flag",
     "backtest_stats",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrisk.functions.columns import floor_at_zero
-from tailrisk.operators.joins import sized_broadcast
 from tailrisk.operators.ticks import tick_moves
 from tailrisk.workspace import materialize
 
@@ -50,7 +49,7 @@ def exact_quantile(
         F.ceil((F.col("n") - 1) * F.lit(q)).cast("long").alias("_p_hi"),
         ((F.col("n") - 1) * F.lit(q) - F.floor((F.col("n") - 1) * F.lit(q))).alias("_frac"),
     )
-    stats = sized_broadcast(stats)
+    stats = materialize(stats)
     joined = values.select(key, value).join(stats, key)
     # One pass: values below the bracket collapse into one counted row per key
     # (a NULL value), values inside it are counted per distinct value (ties
@@ -115,7 +114,7 @@ def expected_shortfall(losses: DataFrame, thresholds: DataFrame, key: str = "sym
     """Mean loss strictly above each key's threshold; if none, of those at or
     above it; if none, the threshold.  Floored at zero.  (key, threshold, es_95,
     tail_count); everything is a partial aggregation after a keyed lookup."""
-    t = sized_broadcast(thresholds.select(key, "threshold"))
+    t = materialize(thresholds.select(key, "threshold"))
     agg = (
         losses.join(t, key)
         .groupBy(key, "threshold")
@@ -145,15 +144,21 @@ def approx_historical_var(ticks: DataFrame, confidence: float = 0.95, accuracy:
     """Sketch-based historical VaR for very long histories: (symbol, n_losses,
     threshold_approx, var_95).  The threshold is one of the symbol's losses whose
     rank is within n / accuracy of the exact one; memory per symbol is bounded
-    by the sketch, whatever the history length."""
+    by the sketch, whatever the history length.
+
+    A sketch gives the loss of rank ceil(q n), while the interpolated quantile
+    lies nearest to rank round((n - 1) c) + 1.  So it is asked for several q around
+    the confidence, and the first that has the wanted rank is taken."""
+    around = [confidence, *(confidence + sign * step * 0.0005 for step in range(1, 11) for sign in (1, -1))]
+    wanted = F.round((F.col("n_losses") - 1) * confidence) + 1
+    has_rank = F.transform(F.array(*map(F.lit, around)), lambda q: F.ceil(q * F.col("n_losses")) == wanted)
+    place = F.greatest(F.array_position(has_rank, True), F.lit(1)).cast("int")
     return (
         tick_losses(ticks)
         .groupBy("symbol")
-        .agg(
-            F.count("loss").alias("n_losses"),
-            F.percentile_approx("loss", confidence, accuracy).alias("threshold_approx"),
-        )
-        .withColumn("var_95", floor_at_zero("threshold_approx"))
+        .agg(F.count("*").alias("n_losses"), F.percentile_approx("loss", around, accuracy).alias("_around"))
+        .withColumn("threshold_approx", F.element_at("_around", place))
+        .select("symbol", "n_losses", "threshold_approx", floor_at_zero(F.col("threshold_approx")).alias("var_95"))
     )
 
 
@@ -171,7 +176,7 @@ def loss_histogram(losses: DataFrame, key: str | list[str], bins: int = 5, value
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    rng = sized_broadcast(rng)
+    rng = materialize(rng)
     counts = (
         losses.join(rng, keys)
         .withColumn(

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrisk.config import DEFAULT_PARAMS, RiskParams
+from tailrisk.config import DEFAULT_PARAMS, WINDOW_DURATION, RiskParams
 from tailrisk.functions.columns import utc_day
 from tailrisk.operators import backtest as bt
 from tailrisk.operators import historical as hist
@@ -16,9 +16,10 @@ from tailrisk.operators import pnl
 from tailrisk.operators import volatility as vol
 from tailrisk.operators.ranking import rank_by
 from tailrisk.operators.ticks import distinct_ticks, latest_price, windowed_last_price
-from tailrisk.plans.common import fixed, BACKTEST_LOOKBACK_DAYS, PERIOD_CLOSE, output_path
+from tailrisk.plans.common import BACKTEST_LOOKBACK_DAYS, PERIOD_CLOSE, output_path
 from tailrisk.sources import read_table
 from tailrisk.sources.sinks import overwrite_partitions, replace_table
+from tailrisk.workspace import path_exists
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +85,16 @@ def volatility_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volatility table; it is built first if it has never been written."""
+    path = output_path(spark, "symbol_volatility", data_dir)
+    return spark.read.parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else volatility_select_job(spark, data_dir)
+
+
 def dynamic_risk_job(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
-    """VaR and ES at each symbol's own selected volatility for its latest price."""
-    ticks = _ticks(spark, data_dir)
-    sel = fixed(vol.volatility_select(vol.log_returns(ticks)))
-    latest = latest_price(ticks).select("symbol", "current_price")
-    priced = sel.join(latest, "symbol")
+    """VaR and ES at each symbol's own stored volatility for its latest price."""
+    latest = latest_price(_ticks(spark, data_dir)).select("symbol", "current_price")
+    priced = stored_volatility(spark, data_dir).join(latest, "symbol")
     risk = mc.with_monte_carlo_risk(priced, "current_price", F.col("volatility_forecast"), params)
     return risk.select("symbol", "current_price", "volatility_forecast", "volatility_method", "var_95", "es_95")
 
@@ -177,8 +182,14 @@ def scenario_loss_histogram_job(
     )
 
 
-def _replay_rows(spark: SparkSession, data_dir: str, params: RiskParams) -> DataFrame:
-    windows = windowed_last_price(_ticks(spark, data_dir))
+def _replay_rows(
+    spark: SparkSession, data_dir: str, params: RiskParams, since: dt.datetime | None = None
+) -> DataFrame:
+    """Windows with their VaR and ES; with ``since``, those that start after it."""
+    ticks = _ticks(spark, data_dir)
+    windows = windowed_last_price(ticks if since is None else ticks.where(F.col("ts") > F.lit(since)))
+    if since is not None:  # the window around it is not whole
+        windows = windows.where(F.col("window_start") > F.lit(since))
     risk = mc.with_monte_carlo_risk(windows, "current_price", params=params)
     return risk.withColumn("num_simulations", F.lit(params.num_simulations).cast("int"))
 
@@ -186,8 +197,17 @@ def _replay_rows(spark: SparkSession, data_dir: str, params: RiskParams) -> Data
 def historical_risk_replay_job(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """Risk metrics rebuilt in batch from stored ticks: 30-second last prices
     with Monte Carlo VaR and ES, written in the risk-metrics layout partitioned
-    by UTC day; rerunning a period replaces that period's partitions."""
-    rows = _replay_rows(spark, data_dir, params).withColumn("day", utc_day("window_start"))
+    by UTC day; rerunning a period replaces that period's partitions.  The winning
+    tick's time and number are kept beside the layout's columns."""
+    rows = _replay_rows(spark, data_dir, params).withColumns({
+        "metric_id": F.xxhash64("symbol", "window_start"),
+        "ts": F.current_timestamp(),
+        "volatility_forecast": F.lit(params.sigma),
+        "volatility_method": F.lit("fixed"),
+        "garch_params": F.lit(None).cast("string"),
+        "batch_id": F.lit(None).cast("long"),
+        "day": utc_day("window_start"),
+    })
     path = output_path(spark, "replayed_risk_metrics", data_dir)
     overwrite_partitions(rows, path, ["day"])
     return spark.read.parquet(path).select(
@@ -198,12 +218,8 @@ def historical_risk_replay_job(spark: SparkSession, data_dir: str, params: RiskP
 def risk_snapshot_job(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """Which symbols carry the most risk now: each symbol's latest windowed price
     with VaR and ES, ranked by VaR."""
-    rows = _replay_rows(spark, data_dir, params)
-    latest = (
-        rows.groupBy("symbol")
-        .agg(F.max_by(F.struct("window_start", "current_price", "var_95", "es_95"), "window_start").alias("_r"))
-        .select("symbol", "_r.*")
-    )
+    prices = latest_price(_ticks(spark, data_dir)).withColumn("window_start", F.window("tick_ts", WINDOW_DURATION)["start"])
+    latest = mc.with_monte_carlo_risk(prices, "current_price", params=params)
     ranked = rank_by(latest, [F.col("var_95").desc_nulls_first(), F.col("symbol").asc()], "risk_rank")
     return ranked.select("risk_rank", "symbol", "window_start", "current_price", "var_95", "es_95")
 
@@ -217,7 +233,8 @@ def tick_history_backtest_job(
 ) -> DataFrame:
     """End-to-end backtest from ticks: windowed VaR rebuilt from stored ticks,
     tested against the next windows' realized moves for every symbol."""
-    rows = _replay_rows(spark, data_dir, params).withColumn("_tie", F.lit(0).cast("long"))
+    since = as_of - dt.timedelta(days=lookback_days)
+    rows = _replay_rows(spark, data_dir, params, since).withColumn("_tie", F.lit(0).cast("long"))
     rows = bt.within_lookback(rows, as_of, lookback_days, ts="window_start")
     obs = bt.realized_losses(rows, order=("window_start", "_tie"))
     return bt.backtest_stats(obs, ["symbol"], params.confidence)

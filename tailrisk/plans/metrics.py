@@ -94,7 +94,7 @@ def realized_loss_job(
 ) -> DataFrame:
     """Realized one-unit loss between consecutive final metric rows of a symbol
     within the backtest lookback."""
-    rows = bt.within_lookback(bt.compact_metrics(_metrics(spark, data_dir)), as_of, lookback_days)
+    rows = bt.final_within_lookback(_metrics(spark, data_dir), as_of, lookback_days)
     return bt.realized_losses(rows).select(
         "metric_id", "symbol", "ts", "previous_price", "current_price", "actual_loss", "var_95"
     )

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailrisk.sources.messages import json_integer, json_number, json_string, json_type
+from tailrisk.sources.messages import json_integer, json_number, json_string, json_type, parse_document
 
 
 def frame_kind(payload: str = "payload"):
     """'trade', another type name, 'untyped', 'no_data' or 'unparsable'."""
-    doc = F.try_parse_json(F.col(payload))
+    doc = parse_document(F.col(payload))
     typ = json_string(doc, "type")
     data_type = json_type(F.try_variant_get(doc, "$.data", "variant"))
     return (
@@ -32,9 +32,8 @@ def frame_ticks(frames: DataFrame) -> DataFrame:
     """(frame_id, trade_index, symbol, price, ts, volume): one row per well-formed
     trade of a trade frame; trade_index is the position in ``data`` counting
     dropped elements."""
-    doc = F.try_parse_json(F.col("payload"))
     trades = (
-        frames.select("frame_id", doc.alias("_doc"))
+        frames.select("frame_id", parse_document(F.col("payload")).alias("_doc"))
         .where(json_string(F.col("_doc"), "type") == F.lit("trade"))
         .select(
             "frame_id",

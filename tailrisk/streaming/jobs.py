@@ -5,19 +5,19 @@ again with the same checkpoint it resumes and adds nothing twice.  The
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrisk.config import DEFAULT_PARAMS, TRIGGER_INTERVAL, RiskParams
 from tailrisk.operators.ticks import usable_tick
-from tailrisk.operators import volatility as vol
-from tailrisk.plans.common import fixed, output_path
+from tailrisk.plans.common import output_path
+from tailrisk.plans.market import stored_volatility
 from tailrisk.sources import read_table
-from tailrisk.sources.messages import decode_ticks
-from tailrisk.sources.tables import table_path
+from tailrisk.sources.messages import decode_messages, decode_ticks, split_decoded
+from tailrisk.sources.tables import SCHEMAS, table_path
 from tailrisk.streaming.live import (
     final_revisions,
     message_stream,
@@ -27,7 +27,7 @@ from tailrisk.streaming.live import (
     windowed_prices,
     write_batch_partition,
 )
-from tailrisk.workspace import ensure_checkpoint_dir
+from tailrisk.workspace import ensure_checkpoint_dir, path_exists
 
 
 def _drain(query: StreamingQuery) -> StreamingQuery:
@@ -78,26 +78,16 @@ def start_tick_stream_tap(spark: SparkSession, source: DataFrame, interval: str
 # -- ingest ------------------------------------------------------------------
 
 
-def _ingest_writer(ticks_path: str, quarantine_path: str):
+def _ingest_writer(quarantine_path: str, ticks_path: str | None = None):
+    """foreachBatch function: unusable messages go to quarantine with their raw
+    bytes, usable ones to the tick table if there is one.  Messages are decoded
+    for each of the two writes, which needs no copy of the batch."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_ticks(batch).join(
-            batch.select("msg_partition", "msg_offset", "msg_key", "msg_value", "msg_time"),
-            ["msg_partition", "msg_offset"],
-        )
-        decoded = decoded.persist()
-        try:
-            write_batch_partition(
-                decoded.where("valid").select("msg_partition", "msg_offset", "symbol", "price", "ts", "volume", "msg_time"),
-                ticks_path,
-                batch_id,
-            )
-            write_batch_partition(
-                decoded.where(~F.col("valid")).select("msg_partition", "msg_offset", "msg_key", "msg_value", "msg_time"),
-                quarantine_path,
-                batch_id,
-            )
-        finally:
-            decoded.unpersist()
+        good, bad = split_decoded(decode_messages(batch))
+        if ticks_path:
+            write_batch_partition(good, ticks_path, batch_id)
+        write_batch_partition(bad, quarantine_path, batch_id)
 
     return write
 
@@ -111,7 +101,7 @@ def tick_ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ckpt = output_path(spark, "ingest_checkpoint", data_dir)
     q = (
         message_stream(spark, table_path(data_dir, "tick_messages"))
-        .writeStream.foreachBatch(_ingest_writer(ticks_path, quarantine))
+        .writeStream.foreachBatch(_ingest_writer(quarantine, ticks_path))
         .option("checkpointLocation", ckpt)
         .trigger(availableNow=True)
         .start()
@@ -123,6 +113,17 @@ def tick_ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- live risk ---------------------------------------------------------------
 
 
+def _quarantine_query(source: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keeps the messages that the live job cannot use.  A stream of its own, as
+    the windowed aggregation passes on only windows."""
+    return (
+        source.writeStream.foreachBatch(_ingest_writer(path))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL}))
+        .start()
+    )
+
+
 def _live_risk_query(
     spark: SparkSession,
     source: DataFrame,
@@ -144,14 +145,20 @@ def _live_risk_query(
 def start_live_risk_stream(
     spark: SparkSession,
     metrics_path: str,
+    quarantine_path: str,
     checkpoint: str,
     kafka: dict[str, str] | None = None,
     landing_path: str | None = None,
     params: RiskParams = DEFAULT_PARAMS,
-) -> StreamingQuery:
+) -> tuple[StreamingQuery, StreamingQuery]:
     """The live job: tick topic to 30-second last prices per symbol, VaR and
-    ES, appended to the metrics table every 30 seconds in update mode."""
-    return _live_risk_query(spark, message_stream(spark, landing_path, kafka), metrics_path, checkpoint, params)
+    ES, appended to the metrics table every 30 seconds in update mode, and
+    unusable messages to the quarantine."""
+    source = message_stream(spark, landing_path, kafka)
+    return (
+        _live_risk_query(spark, source, metrics_path, f"{checkpoint}/risk", params),
+        _quarantine_query(source, quarantine_path, f"{checkpoint}/quarantine"),
+    )
 
 
 def _metrics_result(spark: SparkSession, metrics_path: str) -> DataFrame:
@@ -173,21 +180,24 @@ def _metrics_result(spark: SparkSession, metrics_path: str) -> DataFrame:
 
 def live_risk_stream_job(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """Run the live job over the landed tick topic until drained; each
-    window's final revision from the appended metrics table."""
+    window's final revision from the appended metrics table.  Messages that are
+    no usable ticks are kept in ``live_quarantine`` with their raw bytes."""
     ensure_checkpoint_dir(spark)
     metrics_path = output_path(spark, "live_risk_metrics", data_dir)
     ckpt = output_path(spark, "live_risk_checkpoint", data_dir)
     source = message_stream(spark, table_path(data_dir, "tick_messages"))
-    _drain(_live_risk_query(spark, source, metrics_path, ckpt, params, trigger={"availableNow": True}))
+    quarantine = output_path(spark, "live_quarantine", data_dir)
+    risk = _live_risk_query(spark, source, metrics_path, ckpt, params, trigger={"availableNow": True})
+    _drain(_quarantine_query(source, quarantine, f"{ckpt}_quarantine", {"availableNow": True}))
+    _drain(risk)
     return _metrics_result(spark, metrics_path).drop("volatility_forecast", "volatility_method", "batch_id")
 
 
 def streaming_dynamic_risk_job(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
-    """The live job with each symbol's own volatility forecast (from the
-    volatility table built from stored ticks), falling back to the fixed
-    volatility where a symbol has none."""
+    """The live job with each symbol's own stored volatility forecast, falling
+    back to the fixed volatility where a symbol has none."""
     ensure_checkpoint_dir(spark)
-    vols = fixed(vol.volatility_select(vol.log_returns(read_table(spark, data_dir, "trade_ticks"))))
+    vols = stored_volatility(spark, data_dir)
     metrics_path = output_path(spark, "dynamic_risk_metrics", data_dir)
     ckpt = output_path(spark, "dynamic_risk_checkpoint", data_dir)
     source = message_stream(spark, table_path(data_dir, "tick_messages"))
@@ -198,32 +208,38 @@ def streaming_dynamic_risk_job(spark: SparkSession, data_dir: str, params: RiskP
 # -- replay of stored ticks ---------------------------------------------------
 
 
-def land_ticks_in_arrival_order(spark: SparkSession, data_dir: str, landing: str, slice_days: int) -> int:
-    """Land stored ticks as files of consecutive arrival-time slices, oldest
-    first, so a file stream replays them in arrival order.  Returns the number
-    of slices written (already landed slices are kept)."""
-    ticks = read_table(spark, data_dir, "trade_ticks")
-    span = ticks.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-    if span["lo"] is None:
-        return 0
-    start = span["lo"].replace(hour=0, minute=0, second=0, microsecond=0)
-    n = 0
-    cur = start
-    while cur <= span["hi"]:
-        nxt = cur + dt.timedelta(days=slice_days)
-        part = f"{landing}/slice={n:05d}"
-        if not _exists(spark, f"{part}/_SUCCESS"):
-            rows = ticks.where((F.col("received_at") >= F.lit(cur)) & (F.col("received_at") < F.lit(nxt)))
-            rows.write.mode("overwrite").parquet(part)
-        n += 1
-        cur = nxt
-    return n
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def replay_ticks(
+    spark: SparkSession, data_dir: str, name: str, slice_days: int, write: Callable[[DataFrame, int], None]
+) -> DataFrame:
+    """Replay stored ticks in arrival order through the windowed prices.
+
+    Ticks are cut once into slices of arrival time.  Each slice lands as a whole
+    and is drained in one micro-batch, whatever number of files it has, before
+    the next one lands; ``write`` gets every batch.  A rerun goes on where the
+    last one stopped.  Returns the usable ticks with their slice."""
+    ensure_checkpoint_dir(spark)
+    cut, landing, checkpoint = (output_path(spark, f"{name}_{part}", data_dir) for part in ("slices", "landing", "checkpoint"))
+    if not path_exists(spark, f"{cut}/_SUCCESS"):
+        number = F.floor(F.unix_seconds("received_at") / (86_400 * slice_days)).cast("int")
+        ticks = read_table(spark, data_dir, "trade_ticks").where(usable_tick())
+        ticks.withColumn("slice", number).write.mode("overwrite").partitionBy("slice").parquet(cut)
+    if not path_exists(spark, f"{landing}/empty/_SUCCESS"):  # a stream needs its folder to exist
+        read_table(spark, data_dir, "trade_ticks").limit(0).write.mode("overwrite").parquet(f"{landing}/empty")
+    sliced = spark.read.schema(f"{SCHEMAS['trade_ticks']}, slice INT").parquet(cut)
+    for (number,) in sliced.select("slice").distinct().orderBy("slice").collect():
+        landed = f"{landing}/{number}"
+        if not path_exists(spark, f"{landed}/_SUCCESS"):
+            sliced.where(F.col("slice") == number).drop("slice").write.mode("overwrite").parquet(landed)
+        query = (
+            windowed_prices(tick_file_stream(spark, f"{landing}/*"), tie="seq")
+            .writeStream.outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        _drain(query)
+    return sliced
 
 
 def tick_replay_stream_job(
@@ -232,23 +248,9 @@ def tick_replay_stream_job(
     """Stored ticks replayed as a stream in arrival order through the live
     risk pipeline (valid ticks, 30-second windows, one-minute watermark);
     each window's final revision."""
-    ensure_checkpoint_dir(spark)
-    landing = output_path(spark, "tick_replay_landing", data_dir)
     metrics_path = output_path(spark, "replay_risk_metrics", data_dir)
-    ckpt = output_path(spark, "tick_replay_checkpoint", data_dir)
-    land_ticks_in_arrival_order(spark, data_dir, landing, slice_days)
-    ticks = tick_file_stream(spark, f"{landing}/*", files_per_batch=1).where(usable_tick())
-    prices = windowed_prices(ticks, tie="seq")
-    q = (
-        prices.writeStream.outputMode("update")
-        .foreachBatch(risk_batch_writer(metrics_path, params))
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(q)
-    final = final_revisions(spark.read.parquet(metrics_path))
-    return final.select(
+    replay_ticks(spark, data_dir, "tick_replay", slice_days, risk_batch_writer(metrics_path, params))
+    return final_revisions(spark.read.parquet(metrics_path)).select(
         "symbol",
         "window_start",
         "window_end",
@@ -261,44 +263,31 @@ def tick_replay_stream_job(
     )
 
 
-def late_tick_handling_job(spark: SparkSession, data_dir: str, slice_days: int = 1) -> DataFrame:
+def late_tick_handling_job(spark: SparkSession, data_dir: str, slice_days: int = 7) -> DataFrame:
     """How the one-minute watermark treats late ticks when stored ticks are
-    replayed in arrival order: per micro-batch, input ticks, ticks dropped as
-    too late for their (closed) window, window state kept, and the watermark.
-    Late ticks within the watermark revise their open window instead."""
-    ensure_checkpoint_dir(spark)
-    landing = output_path(spark, "late_tick_landing", data_dir)
-    out = output_path(spark, "late_tick_windows", data_dir)
-    ckpt = output_path(spark, "late_tick_checkpoint", data_dir)
-    land_ticks_in_arrival_order(spark, data_dir, landing, slice_days)
-    prices = windowed_prices(tick_file_stream(spark, f"{landing}/*", files_per_batch=1).where(usable_tick()))
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "10000")
-    q = (
-        prices.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: write_batch_partition(df, out, bid))
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(q)
-    report = output_path(spark, "late_tick_report", data_dir)
-    rows = []
-    for p in q.recentProgress:
-        ops = p.stateOperators or []
-        rows.append(
-            (
-                int(p.batchId),
-                int(p.numInputRows),
-                int(sum(o.numRowsDroppedByWatermark for o in ops)),
-                int(sum(o.numRowsTotal for o in ops)),
-                int(sum(o.numRowsUpdated for o in ops)),
-                (p.eventTime or {}).get("watermark"),
-            )
+    replayed in arrival order: per slice of arrival time, the ticks that came in,
+    those that a window took up, and those dropped because their window had
+    closed.  Late ticks within the watermark revise their open window instead.
+
+    Every revision of a window carries the number of ticks in it, so what a batch
+    took up is how much those numbers grew."""
+    path = output_path(spark, "late_tick_windows", data_dir)
+    sliced = replay_ticks(
+        spark, data_dir, "late_ticks", slice_days, lambda windows, batch_id: write_batch_partition(
+            windows.withColumn("revised_at", F.current_timestamp()), path, batch_id
         )
-    if rows:
-        spark.createDataFrame(
-            rows,
-            "batch_id long, input_ticks long, dropped_late_ticks long, window_state_rows long, "
-            "windows_updated long, watermark string",
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(report)
-    return spark.read.parquet(report)
+    )
+    revisions = spark.read.parquet(path)
+    before = F.lag("ticks", 1, 0).over(Window.partitionBy("symbol", "window_start").orderBy("batch_id"))
+    growth = revisions.withColumn("_new", F.col("ticks") - before).groupBy("batch_id").agg(
+        F.sum("_new").alias("accepted_ticks"), F.count("*").alias("windows_updated")
+    )
+    # Each slice is one batch; batches without ticks only move the watermark.
+    order = Window.orderBy("_at")
+    batches = growth.where("accepted_ticks > 0").withColumn("_at", F.col("batch_id")).withColumn("_n", F.row_number().over(order))
+    arrived = sliced.groupBy("slice").agg(F.count("*").alias("input_ticks"), F.min("received_at").alias("first_arrival"))
+    arrived = arrived.withColumn("_at", F.col("slice")).withColumn("_n", F.row_number().over(order))
+    return arrived.join(batches.drop("_at"), "_n").select(
+        "batch_id", "first_arrival", "input_ticks", "accepted_ticks",
+        (F.col("input_ticks") - F.col("accepted_ticks")).alias("dropped_late_ticks"), "windows_updated",
+    )

@@ -23,21 +23,6 @@ from tailrisk.sources.tables import SCHEMAS
 # Topic partition and offset packed into one ordering value: offsets below 2^48.
 _OFFSET_BITS = 48
 
-METRICS_COLUMNS = [
-    "ts",
-    "symbol",
-    "current_price",
-    "var_95",
-    "es_95",
-    "num_simulations",
-    "volatility_forecast",
-    "volatility_method",
-    "garch_params",
-    "window_start",
-    "window_end",
-    "batch_id",
-]
-
 
 def message_stream(spark: SparkSession, path: str | None = None, kafka: dict[str, str] | None = None) -> DataFrame:
     """The tick topic as a stream of (msg_partition, msg_offset, msg_key,
@@ -91,7 +76,7 @@ def windowed_prices(
     key = order_key("ts", tie)
     return (
         ticks.groupBy("symbol", F.window("ts", duration).alias("w"))
-        .agg(F.max_by(F.struct("price", "ts", F.col(tie).alias("tie")), key).alias("last"))
+        .agg(F.max_by(F.struct("price", "ts", F.col(tie).alias("tie")), key).alias("last"), F.count("*").alias("ticks"))
         .select(
             "symbol",
             F.col("w.start").alias("window_start"),
@@ -99,6 +84,7 @@ def windowed_prices(
             F.col("last.price").alias("current_price"),
             F.col("last.ts").alias("tick_ts"),
             F.col("last.tie").alias("tick_tie"),
+            "ticks",
         )
     )
 
@@ -124,7 +110,7 @@ def risk_batch_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch
         if volatility is not None:
-            vols = F.broadcast(volatility.select("symbol", "volatility_forecast", "volatility_method", "garch_params"))
+            vols = volatility.select("symbol", "volatility_forecast", "volatility_method", "garch_params")
             rows = rows.join(vols, "symbol", "left").withColumns(
                 {
                     "volatility_method": F.coalesce(F.col("volatility_method"), F.lit("fixed")),

@@ -43,19 +43,25 @@ def workspace_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([workspace_root(spark), *parts])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store holds the path."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def input_tag(*paths: str) -> str:
     """Short stable tag for a set of input paths, so outputs of different inputs never mix."""
     digest = hashlib.sha1("|".join(paths).encode()).hexdigest()
     return digest[:12]
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """In local mode, hand this package to the Python workers that run the
     pandas steps (a cluster installs it on the executors instead)."""
-    key = id(spark.sparkContext)
+    key = spark.sparkContext.applicationId
     if key in _SHIPPED or not _is_local(spark):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
