@@ -12,12 +12,13 @@ hold a large share of all documents, so their pairs are not listed.  First each
 document is compared with the one that meets most others in its buckets, which
 is as a rule the text that the others were copied from.  Links are confirmed on
 the full shingle sets, and linked documents join one component.  Members of one
-component need no further comparison.  Where a bucket still has several,
-documents leave it that hold too many shingles of their own to be linked with
-any other member, and a few leaders are compared with all others, until one
-component is left.  The first leaders come from the largest component, which
-most others join; later ones are those that did not.  So every pair that shares a bucket is compared, already
-connected, or known to be too different.
+component need no further comparison.  Where a bucket still has several, rare
+shingles come next, which only a few members hold.  A document with many of them
+can only be linked with one that shares some; it is compared with those and
+leaves its buckets.  For the rest, a few leaders are compared with all others,
+until one component is left.  The first leaders come from the largest component,
+which most others join; later ones are those that did not.  So every pair that
+shares a bucket is compared, already connected, or known to be too different.
 """
 
 from __future__ import annotations
@@ -39,10 +40,8 @@ BAND_ROWS = 5
 BANDS = 32
 COORDINATES = BANDS * BAND_ROWS
 TEXTS_AT_ONCE = 256
-# In buckets of up to this many documents all of them lead at once.
+# In buckets of up to this many documents all of them lead at once; shingles of up to this many are rare.
 SMALL_BUCKET = 8
-# For so many steps, one document of a bucket's largest component leads.
-JOINING_STEPS = 4
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -161,14 +160,35 @@ def pairs_with_centre(members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def own_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """(doc_id, own_shingles): how many shingles of a document no other member
-    has.  It cannot share those with any of them."""
-    shingles = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", F.explode("shingles").alias("shingle")
+def rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(shingle, doc_id, n_shingles, rare_shingles): the shingles that at most
+    SMALL_BUCKET members have, and how many of those each document holds."""
+    documents = members.select("doc_id", "n_shingles").distinct()
+    shingles = sets.join(documents, "doc_id").select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
+    few = shingles.groupBy("shingle").agg(F.count("*").alias("_holders")).where(F.col("_holders") <= SMALL_BUCKET)
+    rare = materialize(shingles.join(few.select("shingle"), "shingle"))
+    return rare.join(rare.groupBy("doc_id").agg(F.count("*").alias("rare_shingles")), "doc_id")
+
+
+def pairs_by_rare_shingles(rare: DataFrame, percent: int) -> DataFrame:
+    """The pairs that cannot be linked without a rare shingle in common, where
+    they have enough of those to be linked at all."""
+    one, other = (
+        rare.select(
+            "shingle", F.col("doc_id").alias(name), F.col("n_shingles").alias(f"_n_{name}"),
+            (F.col("n_shingles") - F.col("rare_shingles")).alias(f"_frequent_{name}"),
+        )
+        for name in "ab"
+    )
+    lacking = (F.col("_n_a") + F.col("_n_b")) * percent - F.least("_frequent_a", "_frequent_b") * (100 + percent)
+    return (
+        one.join(other, "shingle")
+        .where((F.col("a") < F.col("b")) & (lacking > 0))
+        .groupBy("a", "b", lacking.alias("_lacking"))
+        .agg(F.count("*").alias("_common"))
+        .where(F.col("_common") * (100 + percent) >= F.col("_lacking"))
+        .select("a", "b")
     )
-    own = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("_last"))
-    return own.where("doc_id = _last").groupBy("doc_id").agg(F.count("*").alias("own_shingles"))
 
 
 def unsettled(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -218,6 +238,13 @@ def pairs_with_leaders(
     return pairs, leaders.select("bucket", F.col("_leader").alias("doc_id"))
 
 
+def joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links are known."""
+    if links.isEmpty():
+        return components
+    return connected_components(links.unionByName(components.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))))
+
+
 def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept), one row per input row.
 
@@ -242,23 +269,22 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     members = materialize(members.drop("_size").join(meets, "doc_id"))
     sets = materialize(shingle_sets(documents.join(meets.select("doc_id"), "doc_id", "left_semi"), words))
 
-    links = confirmed_links(pairs_with_centre(members), sets, percent)
-    components = connected_components(links)
+    components = connected_components(confirmed_links(pairs_with_centre(members), sets, percent))
     members = unsettled(members.withColumn("most_shared", F.col("n_shingles")), components, percent)
     members = materialize(members.drop("component", "bucket_size", "main", "most_shared"))
-    own = own_shingles(members, sets)
-    members = members.join(own, "doc_id", "left").withColumn(
-        "most_shared", F.col("n_shingles") - F.coalesce("own_shingles", F.lit(0))
-    ).drop("own_shingles")
-    step = 0
+    rare = materialize(rare_shingles(members, sets))
+    components = joined(components, confirmed_links(pairs_by_rare_shingles(rare, percent), sets, percent))
+    rare_of = rare.select("doc_id", "rare_shingles").distinct()
+    members = members.join(rare_of, "doc_id", "left").withColumn(
+        "most_shared", F.col("n_shingles") - F.coalesce("rare_shingles", F.lit(0))
+    ).drop("rare_shingles")
+    # One document of each bucket's largest component leads first.
+    leaders_at_most, from_main = 1, True
     while not (left := materialize(unsettled(members, components, percent))).isEmpty():
-        joining = step < JOINING_STEPS
-        leaders_at_most = 1 if joining else SMALL_BUCKET * 4 ** (step - JOINING_STEPS)
-        pairs, leaders = pairs_with_leaders(left, leaders_at_most, joining, percent)
-        links = links.unionByName(confirmed_links(pairs, sets, percent))
-        components = connected_components(links)
+        pairs, leaders = pairs_with_leaders(left, leaders_at_most, from_main, percent)
+        components = joined(components, confirmed_links(pairs, sets, percent))
         members = left.join(leaders, ["bucket", "doc_id"], "left_anti").drop("component", "bucket_size", "main")
-        step += 1
+        leaders_at_most, from_main = SMALL_BUCKET if from_main else 4 * leaders_at_most, False
 
     component_of = materialize(
         classes.join(components, "doc_id", "left").select("set_id", F.coalesce("component", "doc_id").alias("component_id"))

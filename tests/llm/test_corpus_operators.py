@@ -104,6 +104,22 @@ def test_near_copies_of_one_text_form_one_component(spark):
     assert [found[i].component_id for i in range(60)] == expected[:60] and found[500].component_id == 0
 
 
+@pytest.mark.parametrize("variants", [1000, 2])
+def test_chains_of_near_copies_are_followed(spark, variants):
+    """Each text is a changed copy of the one before or of the first, with rare or with common changes."""
+    draw = random.Random(variants)
+    texts = [sentence(draw, 150).split()]
+    for i in range(150):
+        copy = list(texts[-1] if i % 3 else texts[0])
+        for at in draw.sample(range(0, 150, 5), 1 + i % 7):
+            copy[at] = f"new{draw.randrange(variants)}x{at}"
+        texts.append(copy)
+    texts = [" ".join(t) for t in texts]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(near_dedup.near_duplicate_components(frame, 4))
+    assert [found[i].component_id for i in range(len(texts))] == near_components(texts, 4)
+
+
 def test_sketch_agreement_estimates_similarity():
     draw = np.random.default_rng(1)
     pool = draw.integers(0, 2**63, 1200).astype("uint64")
