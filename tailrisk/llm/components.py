@@ -12,6 +12,15 @@ def _least_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("_least"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one lower neighbour at most, and none if it is one."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("_up"), F.lit(0).alias("_down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("_up"), F.lit(1).alias("_down"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("_up").alias("_up"), F.max("_down").alias("_down"))
+    return nodes.where("_up + _down > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(doc_id, component) for every end of a link (a, b) but the least of each
     component; ``component`` is the least doc_id of the component.
@@ -24,18 +33,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    state = None
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.where("b > a").join(_least_neighbour(both), "a").select(
             F.col("b").alias("a"), F.least("a", "_least").alias("b")
-        ).distinct()
+        )
         met = large.join(_least_neighbour(large), "a")
         small = met.select("a", F.col("_least").alias("b")).unionByName(
             met.where("b != _least").select(F.col("b").alias("a"), F.col("_least").alias("b"))
         )
         edges = materialize(small.distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
-        state = now
+    return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))

@@ -238,8 +238,16 @@ def pairs_with_leaders(
     return pairs, leaders.select("bucket", F.col("_leader").alias("doc_id"))
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that nothing refers to any more.
+    It does so when its driver collects garbage, which may not happen for half an
+    hour, while every round of comparisons leaves more of them on the executors."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def joined(components: DataFrame, links: DataFrame) -> DataFrame:
     """The components after more links are known."""
+    free_shuffle_files(links.sparkSession)
     if links.isEmpty():
         return components
     return connected_components(links.unionByName(components.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))))
@@ -268,6 +276,7 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     meets = members.groupBy("doc_id").agg(F.sum("_size").alias("meets"))
     members = materialize(members.drop("_size").join(meets, "doc_id"))
     sets = materialize(shingle_sets(documents.join(meets.select("doc_id"), "doc_id", "left_semi"), words))
+    free_shuffle_files(documents.sparkSession)
 
     components = connected_components(confirmed_links(pairs_with_centre(members), sets, percent))
     members = unsettled(members.withColumn("most_shared", F.col("n_shingles")), components, percent)
