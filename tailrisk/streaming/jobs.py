@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tailrisk.config import DEFAULT_PARAMS, TRIGGER_INTERVAL, RiskParams
+from tailrisk.config import DEFAULT_PARAMS, TRIGGER_INTERVAL, WINDOW_DURATION, RiskParams
 from tailrisk.operators.ticks import usable_tick
 from tailrisk.plans.common import output_path
 from tailrisk.plans.market import stored_volatility
@@ -25,6 +25,7 @@ from tailrisk.streaming.live import (
     risk_batch_writer,
     tick_file_stream,
     windowed_prices,
+    with_lateness,
     write_batch_partition,
 )
 from tailrisk.workspace import ensure_checkpoint_dir, path_exists
@@ -209,27 +210,38 @@ def streaming_dynamic_risk_job(spark: SparkSession, data_dir: str, params: RiskP
 
 
 def replay_ticks(
-    spark: SparkSession, data_dir: str, name: str, slice_days: int, write: Callable[[DataFrame, int], None]
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    slice_days: int,
+    write: Callable[[DataFrame, int], None],
+    drop_late: bool = False,
 ) -> DataFrame:
     """Replay stored ticks in arrival order through the windowed prices.
 
     Ticks are cut once into slices of arrival time.  Each slice lands as a whole
     and is drained in one micro-batch, whatever number of files it has, before
     the next one lands; ``write`` gets every batch.  A rerun goes on where the
-    last one stopped.  Returns the usable ticks with their slice."""
+    last one stopped.  Returns the usable ticks with their slice.
+
+    The stream's own watermark moves only between batches.  With ``drop_late``,
+    ticks whose window had closed before they arrived are marked ``late`` and do
+    not land, as if every tick moved the watermark."""
     ensure_checkpoint_dir(spark)
     cut, landing, checkpoint = (output_path(spark, f"{name}_{part}", data_dir) for part in ("slices", "landing", "checkpoint"))
     if not path_exists(spark, f"{cut}/_SUCCESS"):
         number = F.floor(F.unix_seconds("received_at") / (86_400 * slice_days)).cast("int")
         ticks = read_table(spark, data_dir, "trade_ticks").where(usable_tick())
+        ticks = with_lateness(ticks) if drop_late else ticks.withColumn("late", F.lit(False))
         ticks.withColumn("slice", number).write.mode("overwrite").partitionBy("slice").parquet(cut)
     if not path_exists(spark, f"{landing}/empty/_SUCCESS"):  # a stream needs its folder to exist
         read_table(spark, data_dir, "trade_ticks").limit(0).write.mode("overwrite").parquet(f"{landing}/empty")
-    sliced = spark.read.schema(f"{SCHEMAS['trade_ticks']}, slice INT").parquet(cut)
+    sliced = spark.read.schema(f"{SCHEMAS['trade_ticks']}, late BOOLEAN, slice INT").parquet(cut)
     for (number,) in sliced.select("slice").distinct().orderBy("slice").collect():
         landed = f"{landing}/{number}"
         if not path_exists(spark, f"{landed}/_SUCCESS"):
-            sliced.where(F.col("slice") == number).drop("slice").write.mode("overwrite").parquet(landed)
+            in_time = ~F.coalesce("late", F.lit(False))
+            sliced.where((F.col("slice") == number) & in_time).drop("slice", "late").write.mode("overwrite").parquet(landed)
         query = (
             windowed_prices(tick_file_stream(spark, f"{landing}/*"), tie="seq")
             .writeStream.outputMode("update")
@@ -269,25 +281,20 @@ def late_tick_handling_job(spark: SparkSession, data_dir: str, slice_days: int =
     those that a window took up, and those dropped because their window had
     closed.  Late ticks within the watermark revise their open window instead.
 
-    Every revision of a window carries the number of ticks in it, so what a batch
-    took up is how much those numbers grew."""
-    path = output_path(spark, "late_tick_windows", data_dir)
+    A tick counts as dropped by what had arrived before it, so the length of the
+    slices changes no total.  Every revision of the windows, with the number of
+    ticks in it, is kept in ``lateness_windows``."""
+    path = output_path(spark, "lateness_windows", data_dir)
     sliced = replay_ticks(
-        spark, data_dir, "late_ticks", slice_days, lambda windows, batch_id: write_batch_partition(
+        spark, data_dir, "lateness", slice_days, lambda windows, batch_id: write_batch_partition(
             windows.withColumn("revised_at", F.current_timestamp()), path, batch_id
-        )
-    )
-    revisions = spark.read.parquet(path)
-    before = F.lag("ticks", 1, 0).over(Window.partitionBy("symbol", "window_start").orderBy("batch_id"))
-    growth = revisions.withColumn("_new", F.col("ticks") - before).groupBy("batch_id").agg(
-        F.sum("_new").alias("accepted_ticks"), F.count("*").alias("windows_updated")
+        ), drop_late=True,
     )
-    # Each slice is one batch; batches without ticks only move the watermark.
-    order = Window.orderBy("_at")
-    batches = growth.where("accepted_ticks > 0").withColumn("_at", F.col("batch_id")).withColumn("_n", F.row_number().over(order))
-    arrived = sliced.groupBy("slice").agg(F.count("*").alias("input_ticks"), F.min("received_at").alias("first_arrival"))
-    arrived = arrived.withColumn("_at", F.col("slice")).withColumn("_n", F.row_number().over(order))
-    return arrived.join(batches.drop("_at"), "_n").select(
-        "batch_id", "first_arrival", "input_ticks", "accepted_ticks",
-        (F.col("input_ticks") - F.col("accepted_ticks")).alias("dropped_late_ticks"), "windows_updated",
+    window = F.struct("symbol", F.window("ts", WINDOW_DURATION)["start"])
+    return sliced.withColumn("_window", window).groupBy("slice").agg(
+        F.min("received_at").alias("first_arrival"),
+        F.count("*").alias("input_ticks"),
+        F.count_if(~F.col("late")).alias("accepted_ticks"),
+        F.count_if("late").alias("dropped_late_ticks"),
+        F.count_distinct(F.when(~F.col("late"), F.col("_window"))).alias("windows_updated"),
     )

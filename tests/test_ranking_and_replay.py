@@ -63,6 +63,19 @@ def test_late_ticks_are_counted_one_by_one(spark):
     assert sum(r.input_ticks for r in report) == len(rows)
 
 
+def test_late_ticks_are_counted_within_a_slice(spark):
+    """A tick is late by what arrived before it, also when both come in the same slice."""
+    folder = workspace_path(spark, "late_in_slice_test")
+    minute = 1 / 1440
+    rows = [(1, 0, 10.0, 0), (2, 89, 11.0, minute), (3, 1, 12.0, 1.5 * minute), (4, 90, 13.0, 2 * minute)]
+    rows += [(5, 2, 14.0, 2.5 * minute), (6, 31, 15.0, 9 * minute), (7, 29, 16.0, 9 * minute)]
+    ticks(spark, rows).write.parquet(f"{folder}/trade_ticks.parquet")
+    (report,) = streams.late_tick_handling_job(spark, folder).collect()
+    assert (report.input_ticks, report.accepted_ticks, report.dropped_late_ticks) == (7, 5, 2)
+    windows = streams.final_revisions(spark.read.parquet(streams.output_path(spark, "lateness_windows", folder)))
+    assert windows.agg(F.sum("ticks")).first()[0] == 5 and windows.count() == report.windows_updated
+
+
 def test_replay_of_many_files_is_complete(spark, sf0001):
     """Windows without late ticks equal the batch result, however many files hold the ticks."""
     folder = workspace_path(spark, "replay_test")
