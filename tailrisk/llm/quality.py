@@ -50,7 +50,7 @@ def features(text: str) -> list[float]:
     return [
         np.log1p(n), *np.sqrt([*marks, letters_upper, same_next]),
         1 - len(counts) / n, 1 - (len(counts) / n) ** 0.2, (counts.most_common(1)[0][1] - 1) / n,
-        1 - len(set(lines)) / len(lines), len(data) / n / 10, max(map(len, words[:1000])) / 100,
+        1 - len(set(lines)) / len(lines), len(data) / n / 10, max(map(len, counts)) / 100,
     ]
 
 

@@ -259,6 +259,11 @@ def test_quality_on_held_out_documents(spark, documents, nothing):
     assert quality.score_documents(nothing, labels).count() == 0
 
 
+def test_quality_features_see_the_longest_word_anywhere():
+    words = ["word"] * 3000
+    assert quality.features(" ".join([*words, "x" * 500]))[-1] == quality.features(" ".join(["x" * 500, *words]))[-1] == 5
+
+
 def test_language_on_held_out_documents(spark, documents, nothing):
     table = stored(spark, "documents")
     found = language.identify_languages(table).where("held_out").join(table.select("doc_id", "lang"), "doc_id").collect()
