@@ -5,6 +5,7 @@ again with the same checkpoint it resumes and adds nothing twice.  The
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrisk.config import DEFAULT_PARAMS, TRIGGER_INTERVAL, WINDOW_DURATION, RiskParams
-from tailrisk.operators.ticks import usable_tick
+from tailrisk.operators.ticks import distinct_ticks
 from tailrisk.plans.common import output_path
 from tailrisk.plans.market import stored_volatility
 from tailrisk.sources import read_table
 from tailrisk.sources.messages import decode_messages, decode_ticks, split_decoded
 from tailrisk.sources.tables import SCHEMAS, table_path
 from tailrisk.streaming.live import (
+    file_stream,
     final_revisions,
     message_stream,
     message_tie,
     risk_batch_writer,
-    tick_file_stream,
     windowed_prices,
     with_lateness,
     write_batch_partition,
@@ -219,31 +220,26 @@ def replay_ticks(
 ) -> DataFrame:
     """Replay stored ticks in arrival order through the windowed prices.
 
-    Ticks are cut once into slices of arrival time.  Each slice lands as a whole
-    and is drained in one micro-batch, whatever number of files it has, before
-    the next one lands; ``write`` gets every batch.  A rerun goes on where the
-    last one stopped.  Returns the usable ticks with their slice.
+    Each run takes the ticks that have not landed yet, known by ``seq``, and cuts
+    them once into slices of arrival time.  Each slice lands as a whole and is
+    drained in one micro-batch, whatever number of files it has, before the next
+    one lands; ``write`` gets every batch.  A rerun goes on where the last one
+    stopped and takes up what the table has gained.  Returns all landed ticks,
+    copies counted once, with their slice.
 
     The stream's own watermark moves only between batches.  With ``drop_late``,
-    ticks whose window had closed before they arrived are marked ``late`` and do
-    not land, as if every tick moved the watermark."""
+    ticks whose window had closed before they arrived are marked ``late`` and
+    left out of the windows, as if every tick moved the watermark."""
     ensure_checkpoint_dir(spark)
-    cut, landing, checkpoint = (output_path(spark, f"{name}_{part}", data_dir) for part in ("slices", "landing", "checkpoint"))
-    if not path_exists(spark, f"{cut}/_SUCCESS"):
-        number = F.floor(F.unix_seconds("received_at") / (86_400 * slice_days)).cast("int")
-        ticks = read_table(spark, data_dir, "trade_ticks").where(usable_tick())
-        ticks = with_lateness(ticks) if drop_late else ticks.withColumn("late", F.lit(False))
-        ticks.withColumn("slice", number).write.mode("overwrite").partitionBy("slice").parquet(cut)
+    cuts, landing, checkpoint = (output_path(spark, f"{name}_{part}", data_dir) for part in ("slices", "landing", "checkpoint"))
+    schema = f"{SCHEMAS['trade_ticks']}, late BOOLEAN"
     if not path_exists(spark, f"{landing}/empty/_SUCCESS"):  # a stream needs its folder to exist
-        read_table(spark, data_dir, "trade_ticks").limit(0).write.mode("overwrite").parquet(f"{landing}/empty")
-    sliced = spark.read.schema(f"{SCHEMAS['trade_ticks']}, late BOOLEAN, slice INT").parquet(cut)
-    for (number,) in sliced.select("slice").distinct().orderBy("slice").collect():
-        landed = f"{landing}/{number}"
-        if not path_exists(spark, f"{landed}/_SUCCESS"):
-            in_time = ~F.coalesce("late", F.lit(False))
-            sliced.where((F.col("slice") == number) & in_time).drop("slice", "late").write.mode("overwrite").parquet(landed)
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{landing}/empty")
+
+    def drain() -> None:
+        ticks = file_stream(spark, f"{landing}/*", schema).where(~F.coalesce("late", F.lit(False))).drop("late")
         query = (
-            windowed_prices(tick_file_stream(spark, f"{landing}/*"), tie="seq")
+            windowed_prices(ticks, tie="seq")
             .writeStream.outputMode("update")
             .foreachBatch(write)
             .option("checkpointLocation", checkpoint)
@@ -251,7 +247,22 @@ def replay_ticks(
             .start()
         )
         _drain(query)
-    return sliced
+
+    drain()  # a slice that landed just before an earlier run broke off
+    landed = spark.read.schema(schema).parquet(f"{landing}/*")
+    ticks = distinct_ticks(read_table(spark, data_dir, "trade_ticks")).join(landed.select("seq"), "seq", "left_anti")
+    if drop_late:
+        ticks = with_lateness(ticks, landed.agg(F.max(F.unix_micros("ts"))).first()[0])
+    else:
+        ticks = ticks.withColumn("late", F.lit(False))
+    number = F.floor(F.unix_seconds("received_at") / (86_400 * slice_days)).cast("int")
+    run = uuid.uuid4().hex
+    ticks.withColumn("slice", number).write.partitionBy("slice").parquet(f"{cuts}/{run}")
+    sliced = spark.read.schema(f"{schema}, slice INT").parquet(f"{cuts}/{run}")
+    for (n,) in sliced.select("slice").distinct().orderBy("slice").collect():
+        sliced.where(F.col("slice") == n).drop("slice").write.parquet(f"{landing}/{n}-{run}")
+        drain()
+    return spark.read.schema(schema).parquet(f"{landing}/*").withColumn("slice", number)
 
 
 def tick_replay_stream_job(

@@ -89,24 +89,32 @@ def windowed_prices(
     )
 
 
-def with_lateness(ticks: DataFrame, duration: str = WINDOW_DURATION, watermark: str = WATERMARK_DELAY) -> DataFrame:
+def with_lateness(
+    ticks: DataFrame,
+    newest_before: int | None = None,
+    duration: str = WINDOW_DURATION,
+    watermark: str = WATERMARK_DELAY,
+) -> DataFrame:
     """Stored ticks with ``late``: whether their window had closed when they
     arrived, by a watermark that follows every single tick.
 
     A window is closed once a tick has arrived whose ts is past the window's end
     by the watermark's delay.  The greatest ts is carried from one arrival minute
-    to the next, so that a task sorts only the ticks of one minute."""
+    to the next, so that a task sorts only the ticks of one minute.
+    ``newest_before`` is the greatest ts, in microseconds, of ticks taken up before
+    all of these."""
     ticks = ticks.withColumn("_minute", F.floor(F.unix_seconds("received_at") / 60))
     before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     minutes = ticks.groupBy("_minute").agg(F.max("ts").alias("_newest"))
     minutes = minutes.select("_minute", F.max("_newest").over(before).alias("_before"))
     within = Window.partitionBy("_minute").orderBy("received_at", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.timestamp_micros(F.lit(newest_before).cast("long"))
     closes = F.col("_window.end") + F.expr(f"INTERVAL {watermark}")
     return (
         ticks.withColumn("_window", F.window("ts", duration))
         .withColumn("_within", F.max("ts").over(within))
         .join(minutes, "_minute")
-        .withColumn("late", F.coalesce(closes <= F.greatest("_before", "_within"), F.lit(False)))
+        .withColumn("late", F.coalesce(closes <= F.greatest("_before", "_within", earlier), F.lit(False)))
         .select(*ticks.drop("_minute").columns, "late")
     )
 

@@ -76,6 +76,18 @@ def test_late_ticks_are_counted_within_a_slice(spark):
     assert windows.agg(F.sum("ticks")).first()[0] == 5 and windows.count() == report.windows_updated
 
 
+def test_replay_takes_up_new_ticks(spark):
+    """Ticks that the table gains are replayed by the next run, in an old slice or a new one, and none twice."""
+    folder = workspace_path(spark, "growing_replay_test")
+    days = [0, 1 / 24, 1 / 12, 30]
+    rows = [(n, 86_400 * d, 10.0 + n, d) for n, d in enumerate(days)] + [(9, 30, 99.0, 30)]
+    for part, windows, late in ((rows[:2], 2, 0), (rows[1:], 4, 1), ([], 4, 1)):
+        ticks(spark, part).write.mode("append").parquet(f"{folder}/trade_ticks.parquet")
+        assert streams.tick_replay_stream_job(spark, folder).where("current_price < 99").count() == windows
+        report = streams.late_tick_handling_job(spark, folder).collect()
+        assert (sum(r.accepted_ticks for r in report), sum(r.dropped_late_ticks for r in report)) == (windows, late)
+
+
 def test_replay_of_many_files_is_complete(spark, sf0001):
     """Windows without late ticks equal the batch result, however many files hold the ticks."""
     folder = workspace_path(spark, "replay_test")
