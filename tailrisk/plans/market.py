@@ -76,19 +76,31 @@ def garch_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vol.garch_forecast(vol.log_returns(_ticks(spark, data_dir)))
 
 
+def _tick_state(ticks: DataFrame) -> str:
+    """Changes whenever the tick table gains rows."""
+    return str(list(ticks.agg(F.count("*"), F.max("seq"), F.max(F.unix_micros("ts"))).first()))
+
+
 def volatility_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's volatility (GARCH or realized), written as the volatility
-    table that the risk jobs read."""
+    table that the risk jobs read, with the state of the ticks it was made from."""
+    state = _tick_state(_ticks(spark, data_dir))
     table = vol.volatility_select(vol.log_returns(_ticks(spark, data_dir)))
     path = output_path(spark, "symbol_volatility", data_dir)
-    replace_table(table, path)
-    return spark.read.parquet(path)
+    replace_table(table.withColumn("tick_state", F.lit(state)), path)
+    return spark.read.parquet(path).drop("tick_state")
 
 
 def stored_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volatility table; it is built first if it has never been written."""
+    """The volatility table; it is built first if it has never been written or
+    if the tick table has changed since."""
     path = output_path(spark, "symbol_volatility", data_dir)
-    return spark.read.parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else volatility_select_job(spark, data_dir)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        table = spark.read.parquet(path)
+        if "tick_state" in table.columns:
+            if not table.where(F.col("tick_state") == _tick_state(_ticks(spark, data_dir))).isEmpty():
+                return table.drop("tick_state")
+    return volatility_select_job(spark, data_dir)
 
 
 def dynamic_risk_job(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:

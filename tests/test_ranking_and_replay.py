@@ -135,6 +135,15 @@ def test_stored_volatility_is_used(spark, sf0001):
     assert known.where("volatility_forecast != coalesce(_v, 0.30D)").count() == 0
 
 
+def test_volatility_follows_new_ticks(spark):
+    """A symbol that the tick table gains has its risk in the next run."""
+    folder = workspace_path(spark, "growing_volatility_test")
+    first = ticks(spark, [(n, 60 * n, 10.0 + n % 2, n / 1440) for n in range(5)])
+    for part, symbols in ((first, {"S"}), (first.withColumns({"symbol": F.lit("T"), "seq": F.col("seq") + 5}), {"S", "T"})):
+        part.write.mode("append").parquet(f"{folder}/trade_ticks.parquet")
+        assert {r.symbol for r in market.dynamic_risk_job(spark, folder).collect()} == symbols
+
+
 def test_replayed_metrics_have_the_stored_layout(spark, sf0001):
     n = market.historical_risk_replay_job(spark, sf0001).count()
     path = market.output_path(spark, "replayed_risk_metrics", sf0001)
