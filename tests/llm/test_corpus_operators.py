@@ -209,6 +209,7 @@ def test_licences(spark, nothing):
 def test_licence_rules_hold_their_keyword():
     rules = licenses.signature_rules()
     assert len(rules) > 200 and {priority for priority, *_ in rules} == {1, 2, 3}
+    assert all(set(keyword) <= set("abcdefghijklmnopqrstuvwxyz0123456789 ") for _, _, keyword, _ in rules)
 
 
 def test_mix_comes_near_its_targets(spark, documents, nothing):
