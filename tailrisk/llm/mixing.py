@@ -7,14 +7,15 @@ expected words to meet its target.  The convex dual has one multiplier per
 source: a document's expected copies are 2 * sigmoid(multiplier * tilt), where
 tilt = size / (size + mean size of the source), since a document weighs in the
 entropy by its size plus that mean.  Newton's method finds all multipliers
-together, over counts of documents by source and size.  Expected copies are
-then rounded by a hash of the document, and what rounding left over is put
-right with a few single documents per source.
+together, over counts of documents by source and size.  Running sums of
+the expected copies are then rounded, over each source's documents in order of
+size and hash, which leaves an error of about one document.  That is put right
+with a few single documents per source.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailrisk.llm.tables import WORD, read_corpus_table, whole_text
@@ -28,6 +29,8 @@ MOST_COPIES = 2
 NEWTON_STEPS = 40
 PRECISION = 1e-9
 CORRECTIONS = 6
+HASH_BITS = 64
+PART_BITS = 6
 
 
 def shared_targets(sources: DataFrame, budget_percent: int = BUDGET_PERCENT) -> DataFrame:
@@ -117,8 +120,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     Sizes count words; null texts have none.  Sources take their weights in code
     point order, null last as a source of its own.  ``copies`` is 0, 1 or 2 and
     depends only on the rows, so that reruns agree.  Documents without words are
-    taken about once.  Rows that repeat a doc_id are each rounded alike.
-    Other columns are not read.
+    taken about once.  Other columns are not read.
     """
     rows = materialize(
         documents.select("doc_id", "source", _key(), F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"))
@@ -130,16 +132,25 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     targets = materialize(shared_targets(materialize(ranked.withColumn("weight", weight))))
     multipliers = balanced_multipliers(sizes, targets)
 
-    rate = MOST_COPIES * _sigmoid(
-        F.coalesce("multiplier", F.lit(0.0)) * F.coalesce(F.try_divide("size", F.col("size") + F.col("mean_size")), F.lit(0.0))
+    tilt = F.try_divide("size", F.col("size") + F.col("mean_size"))
+    rate = (
+        F.when(F.col("size") == 0, F.lit(1.0))
+        .when(F.col("multiplier") == float("inf"), F.lit(float(MOST_COPIES)))
+        .otherwise(MOST_COPIES * _sigmoid(F.col("multiplier") * tilt))
     )
-    rate = F.when((F.col("multiplier") == float("inf")) & (F.col("size") > 0), F.lit(float(MOST_COPIES))).otherwise(rate)
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    plan = materialize(
-        rows.join(multipliers, "key", "left").select(
-            "doc_id", "key", "size", F.least(F.floor(rate + chance), F.lit(MOST_COPIES)).cast("int").alias("copies")
-        )
+    # Documents of one size are numbered in parts by hash, so that no task has to sort them all.
+    group = ["key", "size", "part"]
+    placed = rows.withColumn("hash", F.xxhash64("doc_id")).withColumn("part", F.shiftright("hash", HASH_BITS - PART_BITS))
+    before = Window.partitionBy("key").orderBy("size", "part").rowsBetween(Window.unboundedPreceding, -1)
+    groups = (
+        placed.groupBy(*group).agg(F.count("*").alias("n")).join(multipliers, "key", "left")
+        .select(*group, "n", rate.alias("rate"))
+        .select(*group, "rate", F.coalesce(F.sum(F.col("n") * F.col("rate")).over(before), F.lit(0.0)).alias("before"))
     )
+    placed = placed.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("hash", "doc_id")))
+    rounded = [F.floor(F.col("before") + place * F.col("rate") + 0.5) for place in (F.col("place"), F.col("place") - 1)]
+    copies = F.least(rounded[0] - rounded[1], F.lit(MOST_COPIES)).cast("int")
+    plan = materialize(placed.join(groups, group).select("doc_id", "key", "size", copies.alias("copies")))
     for _ in range(CORRECTIONS):
         rest = materialize(_left_over(plan, targets))
         joined = plan.join(rest, "key")

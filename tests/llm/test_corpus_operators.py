@@ -228,6 +228,14 @@ def test_mix_comes_near_its_targets(spark, documents, nothing):
     assert mixing.take_mix(documents).columns == documents.columns
 
 
+def test_mix_of_equally_long_documents_meets_its_targets(spark):
+    rows = [(i, "one two three four", f"s{i % 3}") for i in range(1500)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in ("s0", "s1", "s2"):
+        own = [r for r in found if r.source == source]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 4
+
+
 def test_preferences(spark):
     # Chat turns made up for the test.
     shared = [(0, "system", "Be brief."), (1, "user", "Hi")]
