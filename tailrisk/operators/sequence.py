@@ -67,6 +67,37 @@ def with_previous(
     return out.withColumns(cols).drop("_first", "_carry", _B)
 
 
+def with_neighbours(
+    df: DataFrame, key: str, ts: str, tie: str, value: str, bucket_micros: int = HOUR_MICROS
+) -> DataFrame:
+    """Distinct rows with ``previous_<value>`` and ``next_<value>``: those of the rows
+    just before and after in (ts, tie) order of the same key, null where there is none.
+
+    Copies of a row share (ts, tie), so they lie next to each other and are dropped
+    on the way.  Each (key, bucket) partition receives the last row before it and
+    the first one after it, so the input is shuffled once and no key is gathered.
+    """
+    base = df.withColumn(_B, _bucket(ts, bucket_micros))
+    row = F.struct(F.col(ts), F.col(tie), F.col(value))
+    ends = base.groupBy(key, _B).agg(
+        F.min_by(row, order_key(ts, tie)).alias("_first"), F.max_by(row, order_key(ts, tie)).alias("_last")
+    )
+    buckets = Window.partitionBy(key).orderBy(_B)
+    halo = (
+        ends.select(key, _B, F.array(F.lag("_last").over(buckets), F.lead("_first").over(buckets)).alias("_near"))
+        .select(key, _B, F.explode(F.array_compact("_near")).alias("_row"))
+        .select(key, _B, "_row.*", F.lit(True).alias("_halo"))
+    )
+    both = base.withColumn("_halo", F.lit(False)).unionByName(halo, allowMissingColumns=True)
+    w = Window.partitionBy(key, _B).orderBy(ts, tie)
+    once = both.withColumn("_copy", F.lag(tie).over(w).eqNullSafe(F.col(tie))).where(~F.col("_copy"))
+    return (
+        once.withColumns({f"previous_{value}": F.lag(value).over(w), f"next_{value}": F.lead(value).over(w)})
+        .where(~F.col("_halo"))
+        .drop("_copy", "_halo", _B)
+    )
+
+
 def rolling_rows(
     df: DataFrame,
     key: str,

@@ -272,14 +272,14 @@ def var_pnl_from_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # each job with it.
 # ---------------------------------------------------------------------------
 
-_VALID_TICKS_CTE = r"""
+VALID_TICKS_CTE = r"""
 valid AS (
   SELECT DISTINCT seq, symbol, ts, price FROM trade_ticks
   WHERE symbol IS NOT NULL AND NOT regexp_matches(symbol, '^\s*$') AND ts IS NOT NULL
     AND price > 0 AND NOT isnan(price) AND NOT isinf(price)
 )"""
 
-_MOVES_CTE = f"""{_VALID_TICKS_CTE},
+_MOVES_CTE = f"""{VALID_TICKS_CTE},
 moves AS (
   SELECT seq, symbol, ts, price, lag(price) OVER (PARTITION BY symbol ORDER BY ts, seq) AS prev_price
   FROM valid
@@ -292,7 +292,7 @@ losses AS (
 )"""
 
 WINDOWED_LAST_PRICE_SQL = f"""
-WITH {_VALID_TICKS_CTE},
+WITH {VALID_TICKS_CTE},
 w AS (SELECT *, time_bucket(INTERVAL 30 SECONDS, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start FROM valid)
 SELECT symbol, window_start, window_start + INTERVAL 30 SECONDS AS window_end,
        arg_max(price, (ts, seq)) AS current_price, max(ts) AS tick_ts, arg_max(seq, (ts, seq)) AS tick_seq
@@ -367,7 +367,7 @@ SELECT seq, symbol, ts, stddev_pop(return_pct) OVER w / 100.0 * sqrt(252.0) AS r
 FROM returns WINDOW w AS (PARTITION BY symbol ORDER BY ts, seq ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
 """
 
-_DAILY_CTE = f"""{_VALID_TICKS_CTE},
+_DAILY_CTE = f"""{VALID_TICKS_CTE},
 daily AS (
   SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS day,
          arg_min(price, (ts, seq)) AS opening_price, arg_max(price, (ts, seq)) AS closing_price

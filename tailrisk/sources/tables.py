@@ -36,6 +36,12 @@ SCHEMAS: dict[str, str] = {
     "positions": (
         "position_id BIGINT, book STRING, symbol STRING, quantity INT, opened_at TIMESTAMP"
     ),
+    "instruments": (
+        "instrument_id BIGINT, symbol STRING, venue STRING, currency STRING, updated_at TIMESTAMP"
+    ),
+    "fx_rates": (
+        "rate_id BIGINT, ts TIMESTAMP, currency STRING, usd_rate DOUBLE"
+    ),
 }
 
 

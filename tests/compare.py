@@ -67,3 +67,21 @@ def assert_same_rows(spark_df, sql: str, data_dir: str) -> None:
     assert len(a) == len(b), (len(a), len(b))
     diffs = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diffs, diffs[:3]
+
+
+def assert_close_rows(spark_df, sql: str, data_dir: str, key: list[str], tolerance: float = 1e-9) -> None:
+    """As assert_same_rows, for sums that may be added up in another order: numbers may
+    differ by ``tolerance`` of themselves or of the column's greatest value."""
+    expected = duckdb_rows(sql, data_dir).sort_values(key, ignore_index=True)
+    got = spark_df.toPandas().sort_values(key, ignore_index=True)
+    assert list(expected.columns) == list(got.columns)
+    assert len(expected) == len(got)
+    for column in got.columns:
+        a, b = got[column], expected[column]
+        if a.dtype.kind == "f" or b.dtype.kind == "f":
+            a, b = a.astype(float), b.astype(float)
+            assert (a.isna() == b.isna()).all(), column
+            far = (a - b).abs() > tolerance * (b.abs() + b.abs().max())
+        else:
+            far = a.map(_norm) != b.map(_norm)
+        assert not far.any(), (column, got[far].head(3).to_dict("records"), expected[far].head(3).to_dict("records"))

@@ -19,7 +19,10 @@ if REPO not in sys.path:
 
 from pyspark.sql import SparkSession
 
-TABLES = ["trade_ticks", "tick_messages", "feed_frames", "risk_metrics", "backtest_results", "booked_pnl", "positions"]
+TABLES = [
+    "trade_ticks", "tick_messages", "feed_frames", "risk_metrics", "backtest_results", "booked_pnl", "positions",
+    "instruments", "fx_rates",
+]
 
 
 def data_dir(scale: str) -> str:
