@@ -157,3 +157,35 @@ SELECT *, CASE WHEN sum(es_contribution) OVER (PARTITION BY book) > 0
                THEN es_contribution / sum(es_contribution) OVER (PARTITION BY book) END AS share
 FROM parts
 """
+
+VOLATILITY_FORECAST_ACCURACY_SQL = f"""
+WITH {SCREENED_CTE},
+returns AS (
+  SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS day, ln(price / lag(price) OVER (PARTITION BY symbol ORDER BY ts, seq)) AS r
+  FROM screened WHERE NOT spike
+),
+realized AS (SELECT symbol, day, sqrt(252 * sum(r * r)) AS realized FROM returns WHERE r IS NOT NULL GROUP BY symbol, day),
+final AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY ts DESC, batch_id DESC NULLS LAST, metric_id) AS n
+    FROM risk_metrics
+  ) WHERE n = 1 OR window_start IS NULL
+),
+forecasts AS (
+  SELECT symbol, volatility_method, CAST(timezone('UTC', ts) AS DATE) AS day,
+         arg_max(volatility_forecast, (ts, metric_id)) AS forecast
+  FROM final
+  WHERE volatility_method IS NOT NULL AND volatility_forecast > 0 AND NOT isnan(volatility_forecast) AND NOT isinf(volatility_forecast)
+  GROUP BY ALL
+),
+tested AS (
+  SELECT f.*, (SELECT arg_min(realized, r.day) FROM realized r WHERE r.symbol = f.symbol AND r.day > f.day) AS realized
+  FROM forecasts f
+),
+methods AS (
+  SELECT symbol, volatility_method, CAST(count(*) AS BIGINT) AS n_forecasts, avg(forecast) AS mean_forecast,
+         avg(realized) AS mean_realized, sqrt(avg((forecast - realized) ** 2)) AS rmse
+  FROM tested WHERE realized IS NOT NULL GROUP BY ALL
+)
+SELECT *, rmse <= min(rmse) OVER (PARTITION BY symbol) * (1 + 1e-12) AS best FROM methods
+"""

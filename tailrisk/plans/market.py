@@ -14,12 +14,16 @@ from tailrisk.operators import historical as hist
 from tailrisk.operators import montecarlo as mc
 from tailrisk.operators import pnl
 from tailrisk.operators import volatility as vol
+from tailrisk.operators.accuracy import forecast_accuracy
+from tailrisk.operators.garch import garch_refined
 from tailrisk.operators.ranking import rank_by
+from tailrisk.operators.restatement import late_windows, unrecorded
+from tailrisk.operators.screening import sound_ticks
 from tailrisk.operators.ticks import distinct_ticks, latest_price, windowed_last_price
 from tailrisk.plans.common import BACKTEST_LOOKBACK_DAYS, PERIOD_CLOSE, output_path
 from tailrisk.sources import read_table
-from tailrisk.sources.sinks import overwrite_partitions, replace_table
-from tailrisk.workspace import path_exists
+from tailrisk.sources.sinks import append_rows, overwrite_partitions, replace_table
+from tailrisk.workspace import materialize, path_exists
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +75,11 @@ def garch_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vol.garch_fit(vol.log_returns(_ticks(spark, data_dir)))
 
 
+def garch_refine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous GARCH(1,1) fit per symbol, never below the grid's best."""
+    return garch_refined(vol.log_returns(_ticks(spark, data_dir)))
+
+
 def garch_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-step-ahead GARCH volatility per symbol."""
     return vol.garch_forecast(vol.log_returns(_ticks(spark, data_dir)))
@@ -227,6 +236,43 @@ def historical_risk_replay_job(spark: SparkSession, data_dir: str, params: RiskP
     )
 
 
+def late_window_restatement_job(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
+    """Windows whose live price missed late ticks, with their true price, VaR and ES.
+
+    They are appended, in the risk-metrics layout, to a table of restated metrics.
+    Put together with the stored metrics, they are the newest revisions of their
+    windows.  A window is appended again only when its last tick has changed, so a
+    rerun adds nothing."""
+    windows = mc.with_monte_carlo_risk(late_windows(_ticks(spark, data_dir)), "current_price", params=params)
+    restated = materialize(windows)
+    rows = restated.select(
+        F.xxhash64("symbol", "window_start", "tick_seq").alias("metric_id"), F.current_timestamp().alias("ts"),
+        "symbol", "current_price", "var_95", "es_95", F.lit(params.num_simulations).alias("num_simulations"),
+        F.lit(params.sigma).alias("volatility_forecast"), F.lit("fixed").alias("volatility_method"),
+        F.lit(None).cast("string").alias("garch_params"), "window_start", "window_end",
+        F.lit(None).cast("long").alias("batch_id"), "tick_seq", utc_day("window_start").alias("day"),
+    )
+    path = output_path(spark, "restated_risk_metrics", data_dir)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        rows = unrecorded(rows, spark.read.parquet(path))
+    append_rows(rows, path, ["day"])
+    return restated
+
+
+def restated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored risk metrics together with the restated ones."""
+    stored = read_table(spark, data_dir, "risk_metrics")
+    restated = spark.read.parquet(output_path(spark, "restated_risk_metrics", data_dir))
+    return stored.unionByName(restated.select(stored.columns))
+
+
+def volatility_forecast_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which volatility method forecasts best: stored forecasts against the next
+    trading day's realized volatility, mistyped prices left out."""
+    returns = vol.log_returns(sound_ticks(_ticks(spark, data_dir).select("seq", "symbol", "ts", "price")))
+    return forecast_accuracy(read_table(spark, data_dir, "risk_metrics"), returns)
+
+
 def risk_snapshot_job(spark: SparkSession, data_dir: str, params: RiskParams = DEFAULT_PARAMS) -> DataFrame:
     """Which symbols carry the most risk now: each symbol's latest windowed price
     with VaR and ES, ranked by VaR."""
@@ -299,6 +345,20 @@ SELECT symbol, window_start, window_start + INTERVAL 30 SECONDS AS window_end,
 FROM w GROUP BY symbol, window_start
 """
 
+LATE_WINDOWS_SQL = f"""
+WITH arrivals AS (SELECT DISTINCT seq, received_at FROM trade_ticks),
+{VALID_TICKS_CTE},
+w AS (
+  SELECT valid.*, time_bucket(INTERVAL 30 SECONDS, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+         received_at <= window_start + INTERVAL 90 SECONDS AS on_time
+  FROM valid JOIN arrivals USING (seq)
+)
+SELECT symbol, window_start, window_start + INTERVAL 30 SECONDS AS window_end,
+       arg_max(price, (ts, seq)) FILTER (WHERE on_time) AS live_price, arg_max(price, (ts, seq)) AS current_price,
+       max(ts) AS tick_ts, arg_max(seq, (ts, seq)) AS tick_seq, count(*) FILTER (WHERE NOT on_time) AS late_ticks
+FROM w GROUP BY symbol, window_start HAVING NOT arg_max(on_time, (ts, seq))
+"""
+
 LOG_RETURNS_SQL = f"""
 WITH {_MOVES_CTE}
 SELECT seq, symbol, ts, return_pct FROM returns

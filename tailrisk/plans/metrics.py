@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tailrisk.operators import backtest as bt
 from tailrisk.operators import pnl
 from tailrisk.operators import reports as rep
-from tailrisk.plans.common import fixed, BACKTEST_LOOKBACK_DAYS, PERIOD_CLOSE, UTC, output_path
+from tailrisk.operators.ranking import rank_by
+from tailrisk.plans.common import BACKTEST_LOOKBACK_DAYS, PERIOD_CLOSE, UTC, output_path
 from tailrisk.sources import read_table
 from tailrisk.sources.sinks import append_rows, replace_table
+from tailrisk.workspace import path_exists
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +110,17 @@ def var_backtest_run_job(
     confidence: float = 0.95,
 ) -> DataFrame:
     """Backtest of stored VaR for every symbol, appended to the backtest results
-    table with its creation time; returns this run's rows."""
-    results = fixed(bt.var_backtest(_metrics(spark, data_dir), as_of, lookback_days, confidence))
+    table with its creation time and new result ids; returns this run's rows."""
+    results = bt.var_backtest(_metrics(spark, data_dir), as_of, lookback_days, confidence)
     path = output_path(spark, "backtest_results", data_dir)
-    append_rows(results.withColumn("created_at", F.current_timestamp()), path, ["test_date"])
-    return results
+    earlier = read_table(spark, data_dir, "backtest_results").select("result_id")
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        earlier = earlier.unionByName(spark.read.parquet(path).select("result_id"))
+    last_id = earlier.agg(F.max("result_id")).first()[0] or 0
+    numbered = rank_by(results, [F.col("symbol")], "_number")
+    new = numbered.withColumn("result_id", F.col("_number") + F.lit(last_id).cast("long")).drop("_number")
+    append_rows(new.withColumn("created_at", F.current_timestamp()), path, ["test_date"])
+    return numbered.drop("_number")
 
 
 def var_backtest_prior_job(

@@ -21,6 +21,9 @@ from tailrisk.streaming.live import tick_file_stream, windowed_prices
 UTC = dt.timezone.utc
 
 
+TRAILING = [b",5]", b",0] junk", b" x", b",0]]", b',"z":0}', b',"z":0} x', b"}", b"]"]
+
+
 def test_decode_messages(spark):
     # Messages made up for the test, including malformed ones.
     values = [
@@ -30,6 +33,8 @@ def test_decode_messages(spark):
         b'{"symbol":"C","price":2,"timestamp":"2024-02-30T00:00:00Z"}',
         b"not json",
         b'{"symbol":"\xff\xfeD","price":3.5,"timestamp":"2024-06-01T12:00:01.5Z","volume":null}',
+        # A good message with more text behind it, some of which would close a list or an object around it.
+        *(b'{"symbol":"E","price":1.5,"timestamp":"2024-06-01T12:00:00Z","volume":1}' + more for more in TRAILING),
     ]
     msgs = spark.createDataFrame(
         [(0, i, None, v, dt.datetime(2024, 6, 1, tzinfo=UTC)) for i, v in enumerate(values)],
@@ -42,6 +47,8 @@ def test_decode_messages(spark):
     assert rows[3].ts is None and not rows[3].valid
     assert rows[4].symbol is None and rows[4].price is None and not rows[4].valid
     assert rows[5].valid and rows[5].symbol.endswith("D") and "�" in rows[5].symbol
+    for i in range(6, 6 + len(TRAILING)):
+        assert (rows[i].symbol, rows[i].price, rows[i].ts, rows[i].volume, rows[i].valid) == (None, None, None, None, False)
 
 
 def test_frames(spark):
@@ -54,6 +61,8 @@ def test_frames(spark):
         '{"type":"trade","data":[]}',
         "{bad",
         '{"type":"Trade","data":[{"s":"A","p":1,"t":1717243200000}]}',
+        '{"type":"trade","data":[{"s":"A","p":1,"t":1717243200000}]},5]',
+        '{"type":"trade","data":[{"s":"A","p":1,"t":1717243200000}]},0] junk',
     ]
     frames = spark.createDataFrame(
         [(i, "c", dt.datetime(2024, 6, 1, tzinfo=UTC), p) for i, p in enumerate(payloads)],
@@ -67,7 +76,7 @@ def test_frames(spark):
     ]
     assert ticks[0].ts == dt.datetime(2024, 6, 1, 12, 0)
     kinds = {r.kind: r.frames for r in empty_frame_counts(frames).collect()}
-    assert kinds == {"ping": 1, "error": 1, "trade": 1, "unparsable": 1, "Trade": 1}
+    assert kinds == {"ping": 1, "error": 1, "trade": 1, "unparsable": 3, "Trade": 1}
 
 
 def test_publish_round_trip(spark, sf0001):
