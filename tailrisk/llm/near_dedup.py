@@ -12,13 +12,13 @@ hold a large share of all documents, so their pairs are not listed.  First each
 document is compared with the one that meets most others in its buckets, which
 is as a rule the text that the others were copied from.  Links are confirmed on
 the full shingle sets, and linked documents join one component.  Members of one
-component need no further comparison.  Documents of buckets that still have
-several then move to finer buckets, one for each of their rarest shingles, which
-similar texts that are no copies rarely share.  There a few leaders are compared
-with all others, until one component is left.  The first leaders come from the
-largest component, which most others join; later ones are those that did not.
-So every pair that shares a band is compared, already connected, or known to be
-too different.
+component need no further comparison.  Where a bucket still has several, rare
+shingles come next, which only a few members hold.  A document with many of them
+can only be linked with one that shares some; it is compared with those and
+leaves its buckets.  For the rest, a few leaders are compared with all others,
+until one component is left.  The first leaders come from the largest component,
+which most others join; later ones are those that did not.  So every pair that
+shares a bucket is compared, already connected, or known to be too different.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ BAND_ROWS = 5
 BANDS = 32
 COORDINATES = BANDS * BAND_ROWS
 TEXTS_AT_ONCE = 256
-# In buckets of up to this many documents all of them lead at once.
+# In buckets of up to this many documents all of them lead at once; shingles of up to this many are rare.
 SMALL_BUCKET = 8
 # Bits of the table that tells in a scan which documents are compared: 8 MB.
 BITMAP_BITS = 2**26
@@ -178,24 +178,34 @@ def pairs_with_centre(members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def by_rarest_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The members' documents in new buckets, one for each of their rarest shingles.
-
-    All documents rank shingles alike, from rare to frequent.  Two sets that are similar
-    enough have one in common among the first ``n - ceil(percent of n) + 1`` of each, so
-    every link lies in a bucket.  Shingles that no other document has come first; they
-    only use up places."""
+def rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(shingle, doc_id, n_shingles, rare_shingles): the shingles that at most
+    SMALL_BUCKET members have, and how many of those each document holds."""
     documents = members.select("doc_id", "n_shingles").distinct()
-    shingles = sets.join(documents, "doc_id").select("doc_id", "n_shingles", F.explode("shingles").alias("bucket"))
-    shared = shingles.groupBy("bucket").agg(F.count("*").alias("_holders")).where("_holders > 1")
-    own = Window.partitionBy("doc_id")
-    places = F.col("n_shingles") - F.expr(f"(n_shingles * {percent} + 99) DIV 100") + 1
-    alone = F.col("n_shingles") - F.count("*").over(own)
+    shingles = sets.join(documents, "doc_id").select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
+    few = shingles.groupBy("shingle").agg(F.count("*").alias("_holders")).where(F.col("_holders") <= SMALL_BUCKET)
+    rare = materialize(shingles.join(few.select("shingle"), "shingle"))
+    return rare.join(rare.groupBy("doc_id").agg(F.count("*").alias("rare_shingles")), "doc_id")
+
+
+def pairs_by_rare_shingles(rare: DataFrame, percent: int) -> DataFrame:
+    """The pairs that cannot be linked without a rare shingle in common, where
+    they have enough of those to be linked at all."""
+    one, other = (
+        rare.select(
+            "shingle", F.col("doc_id").alias(name), F.col("n_shingles").alias(f"_n_{name}"),
+            (F.col("n_shingles") - F.col("rare_shingles")).alias(f"_frequent_{name}"),
+        )
+        for name in "ab"
+    )
+    lacking = (F.col("_n_a") + F.col("_n_b")) * percent - F.least("_frequent_a", "_frequent_b") * (100 + percent)
     return (
-        shingles.join(shared, "bucket")
-        .withColumns({"_rank": F.row_number().over(own.orderBy("_holders", "bucket")), "_alone": alone})
-        .where(F.col("_rank") + F.col("_alone") <= places)
-        .select("bucket", "doc_id", "n_shingles")
+        one.join(other, "shingle")
+        .where((F.col("a") < F.col("b")) & (lacking > 0))
+        .groupBy("a", "b", lacking.alias("_lacking"))
+        .agg(F.count("*").alias("_common"))
+        .where(F.col("_common") * (100 + percent) >= F.col("_lacking"))
+        .select("a", "b")
     )
 
 
@@ -216,7 +226,7 @@ def unsettled(members: DataFrame, components: DataFrame, percent: int) -> DataFr
     )
     smallest_partner = F.greatest("_least", F.ceil(F.col("n_shingles") * percent / 100))
     return members.join(buckets, "bucket").where(
-        F.col("n_shingles") * (100 + percent) >= (F.col("n_shingles") + smallest_partner) * percent
+        F.col("most_shared") * (100 + percent) >= (F.col("n_shingles") + smallest_partner) * percent
     ).drop("_least")
 
 
@@ -224,22 +234,23 @@ def pairs_with_leaders(
     members: DataFrame, leaders_at_most: int, from_main: bool, percent: int
 ) -> tuple[DataFrame, DataFrame]:
     """(pairs to compare, leaders by bucket).  Leaders come from the bucket's main
-    component first, or else from outside it first."""
+    component first, or else from outside it first.  Those with the fewest rare shingles
+    lead: they are closest to the text that the others were copied from."""
     in_main = F.col("component") == F.col("main")
-    order = [F.desc(in_main) if from_main else in_main, F.xxhash64("bucket", "doc_id"), F.col("doc_id")]
+    order = [F.desc(in_main) if from_main else in_main, F.col("n_shingles") - F.col("most_shared"), F.col("doc_id")]
     leaders = materialize(
         members.withColumn("_rank", F.row_number().over(Window.partitionBy("bucket").orderBy(*order)))
         .where(F.col("_rank") <= max(leaders_at_most, SMALL_BUCKET))
         .where((F.col("_rank") <= leaders_at_most) | (F.col("bucket_size") <= SMALL_BUCKET))
         .select(
             "bucket", F.col("doc_id").alias("_leader"), F.col("n_shingles").alias("_n"),
-            F.col("component").alias("_of"),
+            F.col("component").alias("_of"), F.col("most_shared").alias("_shared"),
         )
     )
     pairs = (
         members.join(leaders, "bucket")
         .where(F.col("component") != F.col("_of"))
-        .where(F.least("n_shingles", "_n") * (100 + percent) >= (F.col("n_shingles") + F.col("_n")) * percent)
+        .where(F.least("most_shared", "_shared") * (100 + percent) >= (F.col("n_shingles") + F.col("_n")) * percent)
         .select(*_ordered_pair("doc_id", "_leader"))
         .distinct()
     )
@@ -287,8 +298,14 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     free_shuffle_files(documents.sparkSession)
 
     components = connected_components(confirmed_links(pairs_with_centre(members), sets, percent))
-    left = unsettled(members, components, percent).drop("component", "bucket_size", "main")
-    members = materialize(by_rarest_shingles(left, sets, percent))
+    members = unsettled(members.withColumn("most_shared", F.col("n_shingles")), components, percent)
+    members = materialize(members.drop("component", "bucket_size", "main", "most_shared"))
+    rare = materialize(rare_shingles(members, sets))
+    components = joined(components, confirmed_links(pairs_by_rare_shingles(rare, percent), sets, percent))
+    rare_of = rare.select("doc_id", "rare_shingles").distinct()
+    members = members.join(rare_of, "doc_id", "left").withColumn(
+        "most_shared", F.col("n_shingles") - F.coalesce("rare_shingles", F.lit(0))
+    ).drop("rare_shingles")
     # One document of each bucket's largest component leads first.
     leaders_at_most, from_main = 1, True
     while not (left := materialize(unsettled(members, components, percent))).isEmpty():
