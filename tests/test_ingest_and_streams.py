@@ -51,6 +51,15 @@ def test_decode_messages(spark):
         assert (rows[i].symbol, rows[i].price, rows[i].ts, rows[i].volume, rows[i].valid) == (None, None, None, None, False)
 
 
+def _parses(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+
+def test_filtering_decoded_messages_parses_no_message_again(spark, sf0001):
+    decoded = decode_ticks(read_table(spark, sf0001, "tick_messages"))
+    assert 0 < _parses(decoded.where("valid")) <= _parses(decoded)
+
+
 def test_frames(spark):
     # Frames made up for the test, including control and broken frames.
     payloads = [
