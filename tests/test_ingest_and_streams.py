@@ -60,6 +60,12 @@ def test_filtering_decoded_messages_parses_no_message_again(spark, sf0001):
     assert 0 < _parses(decoded.where("valid")) <= _parses(decoded)
 
 
+def test_live_windows_parse_no_message_again(spark, sf0001):
+    messages = read_table(spark, sf0001, "tick_messages")
+    windows = windowed_prices(streams._decoded_messages(messages).where("valid"), tie="_tie")
+    assert 0 < _parses(windows) <= _parses(decode_ticks(messages))
+
+
 def test_frames(spark):
     # Frames made up for the test, including control and broken frames.
     payloads = [
