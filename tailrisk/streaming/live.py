@@ -11,6 +11,7 @@ continues with the next batch id.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tailrisk.config import DEFAULT_PARAMS, WATERMARK_DELAY, WINDOW_DURATION, Ri
 from tailrisk.functions.columns import order_key
 from tailrisk.operators import montecarlo as mc
 from tailrisk.sources.tables import SCHEMAS
+from tailrisk.workspace import materialize
 
 # Topic partition and offset packed into one ordering value: offsets below 2^48.
 _OFFSET_BITS = 48
@@ -136,28 +138,36 @@ def risk_batch_writer(
     volatility_method, garch_params), each symbol uses its own forecast and
     symbols without one use ``fallback_sigma`` (default ``params.sigma``)."""
     fallback = params.sigma if fallback_sigma is None else fallback_sigma
+    if volatility is not None:
+        vols = volatility.select("symbol", "volatility_forecast", "volatility_method", "garch_params")
+        # Risk is in proportion to the price, so each symbol's scenarios are valued once, not for each window.
+        known = vols.where("volatility_forecast IS NOT NULL").withColumn("_unit", F.lit(1.0))
+        valued = mc.with_monte_carlo_risk(known, "_unit", F.col("volatility_forecast"), params, "_var", "_es").drop("_unit")
+        own = materialize(valued.unionByName(vols.where("volatility_forecast IS NULL"), allowMissingColumns=True))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
         if volatility is not None:
-            vols = volatility.select("symbol", "volatility_forecast", "volatility_method", "garch_params")
-            rows = rows.join(vols, "symbol", "left").withColumns(
+            rows = batch.join(own, "symbol", "left").withColumns(
                 {
                     "volatility_method": F.coalesce(F.col("volatility_method"), F.lit("fixed")),
                     "volatility_forecast": F.coalesce(F.col("volatility_forecast"), F.lit(fallback)),
                 }
             )
-            sigma = F.col("volatility_forecast")
+            priced = mc.with_monte_carlo_risk(rows, "current_price", params=replace(params, sigma=fallback)).withColumns(
+                {
+                    "var_95": F.coalesce(F.col("current_price") * F.col("_var"), F.col("var_95")),
+                    "es_95": F.coalesce(F.col("current_price") * F.col("_es"), F.col("es_95")),
+                }
+            )
         else:
-            rows = rows.withColumns(
+            rows = batch.withColumns(
                 {
                     "volatility_forecast": F.lit(params.sigma),
                     "volatility_method": F.lit("fixed"),
                     "garch_params": F.lit(None).cast("string"),
                 }
             )
-            sigma = None
-        priced = mc.with_monte_carlo_risk(rows, "current_price", sigma, params)
+            priced = mc.with_monte_carlo_risk(rows, "current_price", params=params)
         out = priced.select(
             F.current_timestamp().alias("ts"),
             "symbol",

@@ -10,13 +10,16 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tailrisk.config import DEFAULT_PARAMS
+from tailrisk.operators import montecarlo
+from tailrisk.operators.montecarlo import with_monte_carlo_risk
 from tailrisk.operators.ticks import windowed_last_price
 from tailrisk.plans import ingest, market
 from tailrisk.sources import read_table
 from tailrisk.sources.frames import empty_frame_counts, frame_ticks
 from tailrisk.sources.messages import decode_ticks, encode_ticks
 from tailrisk.streaming import jobs as streams
-from tailrisk.streaming.live import tick_file_stream, windowed_prices
+from tailrisk.streaming.live import risk_batch_writer, tick_file_stream, windowed_prices
 
 UTC = dt.timezone.utc
 
@@ -66,6 +69,35 @@ def test_live_windows_parse_no_message_again(spark, sf0001):
     assert 0 < _parses(windows) <= _parses(decode_ticks(messages))
 
 
+def test_live_risk_values_each_symbol_once(spark, tmp_path, monkeypatch):
+    # Prices and volatilities made up for the test; B has no stored forecast.
+    ts = dt.datetime(2024, 6, 1, tzinfo=UTC)
+    windows = spark.createDataFrame(
+        [(s, p, ts, ts, ts, 1) for s, p in (("A", 10.0), ("A", 30.0), ("B", 20.0))],
+        "symbol string, current_price double, window_start timestamp, window_end timestamp, tick_ts timestamp, tick_tie long",
+    )
+    vols = spark.createDataFrame(
+        [("A", 0.6, "garch", None)], "symbol string, volatility_forecast double, volatility_method string, garch_params string"
+    )
+    sigma = F.when(F.col("symbol") == "A", 0.6).otherwise(DEFAULT_PARAMS.sigma)
+    expected = with_monte_carlo_risk(windows, "current_price", sigma).orderBy("current_price").collect()
+    write = risk_batch_writer(str(tmp_path), volatility=vols)
+    monkeypatch.setattr(montecarlo, "unit_risk", _only_constant(montecarlo.unit_risk))
+    write(windows, 0)
+    rows = spark.read.parquet(str(tmp_path)).orderBy("current_price").collect()
+    assert [r.volatility_method for r in rows] == ["garch", "fixed", "garch"]
+    for row, right in zip(rows, expected, strict=True):
+        assert (row.var_95, row.es_95) == pytest.approx((right.var_95, right.es_95), rel=1e-12)
+
+
+def _only_constant(unit_risk):
+    def checked(sigma, short, params):
+        assert "volatility" not in str(sigma), "scenarios are valued again for each window"
+        return unit_risk(sigma, short, params)
+
+    return checked
+
+
 def test_frames(spark):
     # Frames made up for the test, including control and broken frames.
     payloads = [
