@@ -24,17 +24,18 @@ _PAYLOAD = np.uint64((1 << 60) - 1)
 
 def _selectors(blocks: np.ndarray) -> np.ndarray:
     """For each id, the index in COUNTS of the fullest word that could start there."""
-    n, size = blocks.shape
+    size = blocks.shape[1]
+    # The fullest word that each id fits into, then the greatest of these over as many ids as a word holds.
+    needed = np.zeros((len(blocks), size + COUNTS[0]), "uint8")
+    for bits in BITS[:-1]:
+        needed[:, :size] += blocks >= np.uint64(1 << int(bits))
     best = np.full(blocks.shape, len(COUNTS) - 1, "uint8")
-    wide_before = np.zeros((n, size + 1), "int16")
-    ends = np.arange(size)
+    held = 1
     for choice in range(len(COUNTS) - 2, -1, -1):
-        wide = blocks >= np.uint64(1 << int(BITS[choice]))
-        if wide.all():
-            break
-        np.cumsum(wide, axis=1, dtype="int16", out=wide_before[:, 1:])
-        end = np.minimum(ends + COUNTS[choice], size)
-        best[wide_before[:, end] == wide_before[:, :-1]] = choice
+        more = COUNTS[choice] - held  # never more than are held
+        needed = np.maximum(needed[:, :-more], needed[:, more:])
+        held = COUNTS[choice]
+        best -= needed[:, :size] <= choice
     return best
 
 

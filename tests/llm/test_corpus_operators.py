@@ -159,6 +159,39 @@ def test_packing_round_trip():
     assert len(packing.pack(small, [2560])[0]) == 10 * 5  # 60 one-bit ids to a word, five words a block
 
 
+def test_pieces_encode_as_the_library_does(monkeypatch):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    library, codec = Tokenizer.from_file(file), token_files.PieceCodec(file)
+    monkeypatch.setattr(token_files, "TABLE_PIECES", 500)
+    # Made-up texts of characters on which the cutting of words depends.
+    atoms = [*" \n\t\r'ab5!é—\u2019\xa0\u3000\x85²½中の\x00\x1c\x7f\u0301Жσ٣", "  ", "'s", "'ll", " a", "<|endoftext|>"]
+    pick = random.Random(5)
+    for _ in range(100):
+        texts = ["".join(pick.choices(atoms, k=pick.choice((0, 1, 2, 3, 8, 25)))) for _ in range(40)]
+        expected = [library.encode(text, add_special_tokens=False).ids + [7] for text in texts]
+        assert [ids.tolist() for ids in codec.encode(texts, 7)] == expected
+
+
+def test_distinct_words_of_known_pieces_are_not_encoded_again():
+    codec = token_files.PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    codec.encode([" ".join(f"{a}{n}{b}" for a in "abc" for b in "xyz" for n in range(100))], 2)
+    assert len(codec.table) <= 3 + 3 + 3 + 100 + 1  # 900 words
+
+
+def test_reading_token_files_leaves_rows_in_place(spark, documents, tmp_path):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    token_files.write_token_files(documents, file, str(tmp_path / "ids"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = token_files.read_token_files(spark, str(tmp_path / "ids"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_token_files_match_the_tokenizer(spark, documents, nothing, texts, tmp_path):
     from tokenizers import Tokenizer
 
