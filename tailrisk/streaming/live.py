@@ -29,7 +29,10 @@ _OFFSET_BITS = 48
 def message_stream(spark: SparkSession, path: str | None = None, kafka: dict[str, str] | None = None) -> DataFrame:
     """The tick topic as a stream of (msg_partition, msg_offset, msg_key,
     msg_value, msg_time): from Kafka (``kafka`` holds the reader options, e.g.
-    ``kafka.bootstrap.servers`` and ``subscribe``) or from landed files."""
+    ``kafka.bootstrap.servers`` and ``subscribe``) or from landed files.
+
+    Landed files may be few and large, and one task reads each of their row groups.
+    Their messages are dealt out by topic position, so that all tasks decode them."""
     if kafka:
         raw = spark.readStream.format("kafka").options(**kafka).load()
         return raw.select(
@@ -39,7 +42,7 @@ def message_stream(spark: SparkSession, path: str | None = None, kafka: dict[str
             F.col("value").alias("msg_value"),
             F.col("timestamp").alias("msg_time"),
         )
-    return file_stream(spark, path, SCHEMAS["tick_messages"])
+    return file_stream(spark, path, SCHEMAS["tick_messages"]).repartition("msg_partition", "msg_offset")
 
 
 def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:

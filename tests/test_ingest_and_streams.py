@@ -19,7 +19,7 @@ from tailrisk.sources import read_table
 from tailrisk.sources.frames import empty_frame_counts, frame_ticks
 from tailrisk.sources.messages import decode_ticks, encode_ticks
 from tailrisk.streaming import jobs as streams
-from tailrisk.streaming.live import risk_batch_writer, tick_file_stream, windowed_prices
+from tailrisk.streaming.live import message_stream, risk_batch_writer, tick_file_stream, windowed_prices
 
 UTC = dt.timezone.utc
 
@@ -193,6 +193,27 @@ def test_ingest_stream_equals_batch_decode_and_restarts_cleanly(spark, sf0001):
     assert first.exceptAll(expected).count() == 0
 
 
+def test_messages_of_one_file_are_decoded_by_many_tasks(spark, tmp_path):
+    # Messages made up for the test, landed as a single file.
+    rows = spark.range(200).selectExpr(
+        "0 AS msg_partition", "id AS msg_offset", "CAST(NULL AS BINARY) AS msg_key", "CAST('{}' AS BINARY) AS msg_value",
+        "TIMESTAMP '2024-06-01 12:00:00' AS msg_time",
+    )
+    rows.coalesce(1).write.parquet(str(tmp_path / "landed"))
+    seen = []
+
+    def look(batch, batch_id):
+        seen.extend(r[0] for r in batch.select(F.spark_partition_id()).collect())
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would go to one task
+    try:
+        stream = message_stream(spark, str(tmp_path / "landed")).writeStream.foreachBatch(look)
+        stream.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(seen) == 200 and len(set(seen)) > 1
+
+
 def test_tap_passes_every_message(spark, sf0001):
     tap = streams.tick_stream_tap_job(spark, sf0001)
     assert tap.count() == read_table(spark, sf0001, "tick_messages").count()
