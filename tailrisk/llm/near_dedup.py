@@ -12,10 +12,11 @@ hold a large share of all documents, so their pairs are not listed.  First each
 document is compared with the one that meets most others in its buckets, which
 is as a rule the text that the others were copied from.  Links are confirmed on
 the full shingle sets, and linked documents join one component.  Members of one
-component need no further comparison.  Where a bucket still has several, rare
-shingles come next, which only a few members hold.  A document with many of them
-can only be linked with one that shares some; it is compared with those and
-leaves its buckets.  For the rest, a few leaders are compared with all others,
+component need no further comparison.  Where a bucket still has several, its
+members differ from their common text by shingles that few others hold.  Two of
+them can only be linked if they share some of these or have hardly any, so each
+such rare shingle becomes a bucket of its own, and most documents leave the
+large ones.  In every bucket a few leaders are then compared with all others,
 until one component is left.  The first leaders come from the largest component,
 which most others join; later ones are those that did not.  So every pair that
 shares a bucket is compared, already connected, or known to be too different.
@@ -40,8 +41,10 @@ BAND_ROWS = 5
 BANDS = 32
 COORDINATES = BANDS * BAND_ROWS
 TEXTS_AT_ONCE = 256
-# In buckets of up to this many documents all of them lead at once; shingles of up to this many are rare.
+# In buckets of up to this many documents all of them lead at once.
 SMALL_BUCKET = 8
+# A shingle is rare if SMALL_BUCKET documents hold it at most, or this part of the largest bucket of its holders.
+RARE_PART = 4
 # Bits of the table that tells in a scan which documents are compared: 8 MB.
 BITMAP_BITS = 2**26
 
@@ -178,34 +181,34 @@ def pairs_with_centre(members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """(shingle, doc_id, n_shingles, rare_shingles): the shingles that at most
-    SMALL_BUCKET members have, and how many of those each document holds."""
-    documents = members.select("doc_id", "n_shingles").distinct()
-    shingles = sets.join(documents, "doc_id").select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    few = shingles.groupBy("shingle").agg(F.count("*").alias("_holders")).where(F.col("_holders") <= SMALL_BUCKET)
-    rare = materialize(shingles.join(few.select("shingle"), "shingle"))
-    return rare.join(rare.groupBy("doc_id").agg(F.count("*").alias("rare_shingles")), "doc_id")
-
-
-def pairs_by_rare_shingles(rare: DataFrame, percent: int) -> DataFrame:
-    """The pairs that cannot be linked without a rare shingle in common, where
-    they have enough of those to be linked at all."""
-    one, other = (
-        rare.select(
-            "shingle", F.col("doc_id").alias(name), F.col("n_shingles").alias(f"_n_{name}"),
-            (F.col("n_shingles") - F.col("rare_shingles")).alias(f"_frequent_{name}"),
-        )
-        for name in "ab"
+def with_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of the buckets, and those of new buckets: one for each rare shingle
+    that several members hold.  ``most_shared`` is the number of shingles that a document
+    can share with another one that it must be compared with in this bucket.
+
+    Shingles have one order, from rare to frequent.  Two documents meet in the bucket of
+    the first that they share, so neither shares those that precede it in its own set.
+    Documents without a rare shingle in common can share frequent ones only; they
+    meet in the buckets that they had."""
+    documents = members.groupBy("doc_id").agg(F.first("n_shingles").alias("n_shingles"), F.max("bucket_size").alias("_group"))
+    shingles = sets.join(documents, "doc_id").select("doc_id", "n_shingles", "_group", F.explode("shingles").alias("bucket"))
+    rare = (
+        shingles.groupBy("bucket")
+        .agg(F.count("*").alias("_holders"), F.max("_group").alias("_group"))
+        .where(F.col("_holders") <= F.greatest(F.lit(SMALL_BUCKET), F.col("_group") / RARE_PART))
+        .drop("_group")
     )
-    lacking = (F.col("_n_a") + F.col("_n_b")) * percent - F.least("_frequent_a", "_frequent_b") * (100 + percent)
-    return (
-        one.join(other, "shingle")
-        .where((F.col("a") < F.col("b")) & (lacking > 0))
-        .groupBy("a", "b", lacking.alias("_lacking"))
-        .agg(F.count("*").alias("_common"))
-        .where(F.col("_common") * (100 + percent) >= F.col("_lacking"))
-        .select("a", "b")
+    of_document = Window.partitionBy("doc_id")
+    held = materialize(
+        shingles.drop("_group").join(rare, "bucket")
+        .withColumn("_before", F.row_number().over(of_document.orderBy("_holders", "bucket")) - 1)
+        .withColumn("_rare", F.count("*").over(of_document))
+    )
+    frequent = members.join(held.where("_before = 0").select("doc_id", "_rare"), "doc_id", "left").select(
+        "bucket", "doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("_rare", F.lit(0))).alias("most_shared")
+    )
+    return frequent.unionByName(
+        held.where("_holders > 1").select("bucket", "doc_id", "n_shingles", F.expr("n_shingles - _before AS most_shared"))
     )
 
 
@@ -299,13 +302,7 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
 
     components = connected_components(confirmed_links(pairs_with_centre(members), sets, percent))
     members = unsettled(members.withColumn("most_shared", F.col("n_shingles")), components, percent)
-    members = materialize(members.drop("component", "bucket_size", "main", "most_shared"))
-    rare = materialize(rare_shingles(members, sets))
-    components = joined(components, confirmed_links(pairs_by_rare_shingles(rare, percent), sets, percent))
-    rare_of = rare.select("doc_id", "rare_shingles").distinct()
-    members = members.join(rare_of, "doc_id", "left").withColumn(
-        "most_shared", F.col("n_shingles") - F.coalesce("rare_shingles", F.lit(0))
-    ).drop("rare_shingles")
+    members = materialize(with_rare_shingles(materialize(members), sets))
     # One document of each bucket's largest component leads first.
     leaders_at_most, from_main = 1, True
     while not (left := materialize(unsettled(members, components, percent))).isEmpty():

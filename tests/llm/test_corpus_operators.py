@@ -120,6 +120,31 @@ def test_chains_of_near_copies_are_followed(spark, variants):
     assert [found[i].component_id for i in range(len(texts))] == near_components(texts, 4)
 
 
+def test_comparisons_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
+    """Copies of one text, made up for the test, of which many share an edit with some others and many are too far from the text."""
+    draw = random.Random(7)
+    model = sentence(draw, 150).split()
+    texts = [" ".join(model)]
+    for i in range(500):
+        copy = list(model)
+        for at in draw.sample(range(0, 148, 5), 1 + i % 6):
+            copy[at] = f"new{i}x{at}"
+        if i % 2:
+            del copy[2 + 5 * draw.randrange(12)]
+        texts.append(" ".join(copy))
+    compared, confirm = [], near_dedup.confirmed_links
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "confirmed_links", counted)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(near_dedup.near_duplicate_components(frame, 4))
+    assert [found[i].component_id for i in range(len(texts))] == near_components(texts, 4)
+    assert sum(compared) < 5 * len(texts), compared
+
+
 def test_sketch_agreement_estimates_similarity():
     draw = np.random.default_rng(1)
     pool = draw.integers(0, 2**63, 1200).astype("uint64")
