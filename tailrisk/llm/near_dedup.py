@@ -24,6 +24,7 @@ shares a bucket is compared, already connected, or known to be too different.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -171,6 +172,16 @@ def _ordered_pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
+def bucket_members(classes: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, bucket, meets) for every bucket of several documents;
+    ``meets`` counts the members of all buckets of a document."""
+    in_buckets = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = in_buckets.groupBy("bucket").agg(F.count("*").alias("_size")).where("_size > 1")
+    members = materialize(in_buckets.join(shared, "bucket"))
+    meets = members.groupBy("doc_id").agg(F.sum("_size").alias("meets"))
+    return materialize(members.drop("_size").join(meets, "doc_id"))
+
+
 def pairs_with_centre(members: DataFrame) -> DataFrame:
     """Each document with the member of its buckets that meets most others."""
     centre = F.max(F.struct("meets", (-F.col("doc_id")).alias("minus_id"))).alias("_centre")
@@ -181,35 +192,53 @@ def pairs_with_centre(members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def with_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+def shares_enough(percent: int, least_partner: Column | int = 0) -> Column:
+    """Whether ``most_shared`` shingles can be enough for a link with a document
+    that has ``least_partner`` shingles or more."""
+    smallest = F.greatest(F.lit(least_partner), F.ceil(F.col("n_shingles") * percent / 100))
+    return F.col("most_shared") * (100 + percent) >= (F.col("n_shingles") + smallest) * percent
+
+
+def with_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The members of the buckets, and those of new buckets: one for each rare shingle
-    that several members hold.  ``most_shared`` is the number of shingles that a document
-    can share with another one that it must be compared with in this bucket.
+    that members of several components hold.  ``most_shared`` is the number of shingles
+    that a document can share with another one that it must be compared with in this bucket.
 
     Shingles have one order, from rare to frequent.  Two documents meet in the bucket of
     the first that they share, so neither shares those that precede it in its own set.
     Documents without a rare shingle in common can share frequent ones only; they
-    meet in the buckets that they had."""
-    documents = members.groupBy("doc_id").agg(F.first("n_shingles").alias("n_shingles"), F.max("bucket_size").alias("_group"))
-    shingles = sets.join(documents, "doc_id").select("doc_id", "n_shingles", "_group", F.explode("shingles").alias("bucket"))
+    meet in the buckets that they had.  Shingles that only one component holds count
+    in this order, but need no bucket: their holders are connected already.  Nor does
+    a document go to buckets so late in its order that too few shingles are left."""
+    documents = members.groupBy("doc_id").agg(
+        F.first("n_shingles").alias("n_shingles"), F.max("bucket_size").alias("_group"), F.first("component").alias("_of")
+    )
+    shingles = among(sets, documents).join(documents, "doc_id").select(
+        "doc_id", "n_shingles", "_group", "_of", F.explode("shingles").alias("bucket")
+    )
     rare = (
         shingles.groupBy("bucket")
-        .agg(F.count("*").alias("_holders"), F.max("_group").alias("_group"))
+        .agg(
+            F.count("*").alias("_holders"), F.max("_group").alias("_group"),
+            (F.min("_of") < F.max("_of")).alias("_open"),
+        )
         .where(F.col("_holders") <= F.greatest(F.lit(SMALL_BUCKET), F.col("_group") / RARE_PART))
         .drop("_group")
     )
     of_document = Window.partitionBy("doc_id")
     held = materialize(
-        shingles.drop("_group").join(rare, "bucket")
+        shingles.drop("_group", "_of").join(rare, "bucket")
         .withColumn("_before", F.row_number().over(of_document.orderBy("_holders", "bucket")) - 1)
         .withColumn("_rare", F.count("*").over(of_document))
+        .withColumn("most_shared", F.col("n_shingles") - F.col("_before"))
+        .where((F.col("_before") == 0) | (F.col("_open") & shares_enough(percent)))
+        .select("bucket", "doc_id", "n_shingles", "most_shared", "_before", "_rare", "_open")
     )
+    free_shuffle_files(sets.sparkSession)
     frequent = members.join(held.where("_before = 0").select("doc_id", "_rare"), "doc_id", "left").select(
         "bucket", "doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("_rare", F.lit(0))).alias("most_shared")
     )
-    return frequent.unionByName(
-        held.where("_holders > 1").select("bucket", "doc_id", "n_shingles", F.expr("n_shingles - _before AS most_shared"))
-    )
+    return frequent.unionByName(held.where("_open").select("bucket", "doc_id", "n_shingles", "most_shared"))
 
 
 def unsettled(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -227,10 +256,7 @@ def unsettled(members: DataFrame, components: DataFrame, percent: int) -> DataFr
         .where("_parts > 1")
         .select("bucket", "bucket_size", "_least", F.col("_main.component").alias("main"))
     )
-    smallest_partner = F.greatest("_least", F.ceil(F.col("n_shingles") * percent / 100))
-    return members.join(buckets, "bucket").where(
-        F.col("most_shared") * (100 + percent) >= (F.col("n_shingles") + smallest_partner) * percent
-    ).drop("_least")
+    return members.join(buckets, "bucket").where(shares_enough(percent, F.col("_least"))).drop("_least")
 
 
 def pairs_with_leaders(
@@ -261,9 +287,11 @@ def pairs_with_leaders(
 
 
 def free_shuffle_files(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of results that nothing refers to any more.
-    It does so when its driver collects garbage, which may not happen for half an
-    hour, while every round of comparisons leaves more of them on the executors."""
+    """Let Spark delete the shuffle files of results that nothing refers to any more,
+    and their checkpoints where it is set to.  It does so when its driver collects
+    garbage, which may not happen for half an hour, while every step leaves more of
+    them.  Python's frames refer to Spark's in cycles, so Python has to collect first."""
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 
@@ -284,7 +312,8 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     Null, empty and blank texts have no shingles and are linked with nothing.
     Rows that repeat a doc_id are one document.  Other columns are not read.
     """
-    ship_package(documents.sparkSession)
+    spark = documents.sparkSession
+    ship_package(spark)
     rows = materialize(sketched(documents, words))
     # Equal sets are one class, known by its smallest doc_id.
     classes = materialize(
@@ -292,17 +321,20 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
         .groupBy("set_id")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     )
-    in_buckets = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = in_buckets.groupBy("bucket").agg(F.count("*").alias("_size")).where("_size > 1")
-    members = materialize(in_buckets.join(shared, "bucket"))
-    meets = members.groupBy("doc_id").agg(F.sum("_size").alias("meets"))
-    members = materialize(members.drop("_size").join(meets, "doc_id"))
-    sets = materialize(shingle_sets(among(documents.select("doc_id", "text"), meets), words))
-    free_shuffle_files(documents.sparkSession)
+    # Bands are most of both tables and are needed for the buckets only.
+    rows = materialize(rows.drop("bands"))
+    free_shuffle_files(spark)
+    members = bucket_members(classes)
+    classes = materialize(classes.select("set_id", "doc_id"))
+    free_shuffle_files(spark)
+    sets = materialize(shingle_sets(among(documents.select("doc_id", "text"), members), words))
+    free_shuffle_files(spark)
 
     components = connected_components(confirmed_links(pairs_with_centre(members), sets, percent))
+    free_shuffle_files(spark)
     members = unsettled(members.withColumn("most_shared", F.col("n_shingles")), components, percent)
-    members = materialize(with_rare_shingles(materialize(members), sets))
+    members = materialize(with_rare_shingles(materialize(members), sets, percent))
+    free_shuffle_files(spark)
     # One document of each bucket's largest component leads first.
     leaders_at_most, from_main = 1, True
     while not (left := materialize(unsettled(members, components, percent))).isEmpty():

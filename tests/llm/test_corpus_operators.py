@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
+import weakref
 import zlib
 from hashlib import sha256
 
@@ -145,6 +147,42 @@ def test_comparisons_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
     assert sum(compared) < 5 * len(texts), compared
 
 
+def test_few_shingles_are_stored_to_find_near_copies(spark, monkeypatch):
+    """Texts made up for the test: pairs that share most of their words but are too different, and near copies of each."""
+    draw, texts = random.Random(11), []
+    for _ in range(30):
+        model = sentence(draw, 200).split()
+        for changed in (0, 12):
+            other = model[: 200 - changed] + sentence(draw, 3 * changed).split()
+            texts += [" ".join(other), " ".join(other[1:])]
+    stored, store = [], near_dedup.materialize
+
+    def counted(frame):
+        result = store(frame)
+        stored.append(result.count())
+        return result
+
+    monkeypatch.setattr(near_dedup, "materialize", counted)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(near_dedup.near_duplicate_components(frame, 4))
+    assert [found[i].component_id for i in range(len(texts))] == near_components(texts, 4)
+    assert len({r.component_id for r in found.values()}) == 60
+    assert max(stored) < 200 * len(texts) / 3, stored
+
+
+def test_dropped_results_are_released_at_once(spark):
+    gc.disable()
+    try:
+        frame = spark.range(9).groupBy("id").count()
+        frame.collect()
+        held = weakref.ref(frame._jdf)
+        del frame
+        near_dedup.free_shuffle_files(spark)
+        assert held() is None
+    finally:
+        gc.enable()
+
+
 def test_sketch_agreement_estimates_similarity():
     draw = np.random.default_rng(1)
     pool = draw.integers(0, 2**63, 1200).astype("uint64")
