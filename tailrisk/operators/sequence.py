Rolling volatility: cut only busy symbols' histories into hours

Symptom: rolling_realized_volatility shuffled 456 MB and read back 521 MB for 55 MB of stored ticks.
Evidence: Most symbols have few ticks an hour, so copying 19 earlier returns into every hour turned 3.3 million rows into 9.5 million, after three more shuffles of the ticks or their tails.
Fix: Only symbols with 100,000 ticks or more, at most 10,000 of them, are cut into hours; that bounded list is broadcast. All other ticks are shuffled once, by symbol, and both window steps share that shuffle and its sort.
Effect: at 1 GB of input CPU 1081 -> 664 s, shuffle 3.48 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.44 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 4021 -> 2793 s, shuffle 15.50 -> 7.71 GB, spill 0.02 -> 0.21 GB, read 5.62 -> 8.76 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1147 -> 597 s, shuffle 3.43 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.42 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 604 -> 302 MB.

@@ -6,6 +6,10 @@ job.  These helpers split each key's history into time buckets (one hour of
 event time by default), compute within ``(key, bucket)`` partitions, and stitch
 the buckets together through small per-bucket summary tables whose size is the
 number of non-empty buckets, not the number of rows.
+
+Where most keys have few rows per bucket, the summaries outweigh the rows.  Such a
+table can be split with ``split_busy``: only busy keys then need buckets, and the
+rest take one plain window per key (``bucket_micros=None``).
 """
 
 from __future__ import annotations
@@ -20,6 +24,12 @@ from tailrisk.functions.columns import micros, order_key
 HOUR_MICROS = 3_600 * 1_000_000
 DAY_MICROS = 24 * HOUR_MICROS
 
+# A key is busy from this many rows on.  Only so many keys, those with the most rows,
+# count as busy: at any data size their list is small, and the largest key left out
+# holds less than one part in BUSY_KEYS of all rows.
+BUSY_ROWS = 100_000
+BUSY_KEYS = 10_000
+
 _B = "_bucket"
 
 
@@ -27,6 +37,19 @@ def _bucket(ts: str, width_micros: int) -> Column:
     return F.floor(micros(ts) / F.lit(width_micros)).cast("long")
 
 
+def split_busy(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of busy keys, and all other rows (those without a key among them)."""
+    busy = (
+        df.groupBy(key)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") >= BUSY_ROWS)
+        .orderBy(F.desc("_rows"), key)
+        .limit(BUSY_KEYS)
+        .select(key)
+    )
+    return df.join(F.broadcast(busy), key, "left_semi"), df.join(F.broadcast(busy), key, "left_anti")
+
+
 def with_previous(
     df: DataFrame,
     key: str | Sequence[str],
@@ -34,7 +57,7 @@ def with_previous(
     tie: str,
     carry: Sequence[str],
     prefix: str = "prev_",
-    bucket_micros: int = HOUR_MICROS,
+    bucket_micros: int | None = HOUR_MICROS,
 ) -> DataFrame:
     """Add ``prefix + c`` for each carried column: its value on the previous row of
     the same key in (ts, tie) order, plus ``has_prev``.
@@ -42,9 +65,13 @@ def with_previous(
     Rows must have non-null key and ts.  The big input is shuffled once, on
     (key, bucket); the carry-in of each bucket (the last row of the previous
     non-empty bucket) comes from a per-bucket aggregate with map-side combine.
+    Without buckets (``None``), one task reads all rows of a key.
     """
     keys = [key] if isinstance(key, str) else list(key)
     carry = list(carry)
+    if bucket_micros is None:
+        w = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(tie))
+        return df.withColumns({prefix + c: F.lag(c).over(w) for c in carry} | {"has_prev": F.row_number().over(w) > 1})
     df = df.withColumn(_B, _bucket(ts, bucket_micros))
 
     last = df.groupBy(*keys, _B).agg(
@@ -106,15 +133,19 @@ def rolling_rows(
     value: str,
     preceding: int,
     aggs: dict[str, callable],
-    bucket_micros: int = HOUR_MICROS,
+    bucket_micros: int | None = HOUR_MICROS,
 ) -> DataFrame:
     """Aggregates over each row and up to ``preceding`` rows before it of the same key.
 
     ``aggs`` maps output names to functions of the value column (e.g.
     ``F.stddev_pop``).  Each (key, bucket) partition receives a halo: the last
     ``preceding`` rows before the bucket, gathered from per-bucket tails (at most
-    ``preceding`` rows per bucket, so the halo table stays small).
+    ``preceding`` rows per bucket, which is little where buckets hold many more).
+    Without buckets (``None``), one task reads all rows of a key.
     """
+    if bucket_micros is None:
+        w = Window.partitionBy(key).orderBy(F.col(ts), F.col(tie)).rowsBetween(-preceding, 0)
+        return df.withColumns({name: fn(F.col(value)).over(w) for name, fn in aggs.items()})
     base = df.withColumn(_B, _bucket(ts, bucket_micros))
     row = F.struct(F.col(ts).alias("ts"), F.col(tie).alias("tie"), F.col(value).alias("v"))
 

@@ -69,7 +69,7 @@ def latest_price(ticks: DataFrame) -> DataFrame:
     )
 
 
-def tick_moves(ticks: DataFrame, bucket_micros: int = HOUR_MICROS) -> DataFrame:
+def tick_moves(ticks: DataFrame, bucket_micros: int | None = HOUR_MICROS) -> DataFrame:
     """Consecutive usable ticks of each symbol in (ts, seq) order, copies counted once.
 
     Returns one row per tick that has a predecessor: (seq, symbol, ts, price,

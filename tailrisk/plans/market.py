@@ -19,6 +19,7 @@ from tailrisk.operators.garch import garch_refined
 from tailrisk.operators.ranking import rank_by
 from tailrisk.operators.restatement import late_windows, unrecorded
 from tailrisk.operators.screening import sound_ticks
+from tailrisk.operators.sequence import split_busy
 from tailrisk.operators.ticks import distinct_ticks, latest_price, windowed_last_price
 from tailrisk.plans.common import BACKTEST_LOOKBACK_DAYS, PERIOD_CLOSE, output_path
 from tailrisk.sources import read_table
@@ -66,8 +67,14 @@ def realized_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_realized_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annualized realized volatility at every return over the last 20 returns."""
-    return vol.rolling_realized_volatility(vol.log_returns(_ticks(spark, data_dir)))
+    """Annualized realized volatility at every return over the last 20 returns.
+
+    Only the histories of busy symbols are cut into hours; all others are shuffled
+    once, by symbol, for the returns and the volatility alike."""
+    busy, others = split_busy(_ticks(spark, data_dir), "symbol")
+    return vol.rolling_realized_volatility(vol.log_returns(busy)).unionByName(
+        vol.rolling_realized_volatility(vol.log_returns(others, bucket_micros=None), bucket_micros=None)
+    )
 
 
 def garch_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
