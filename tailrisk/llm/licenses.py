Licences: find all keywords of a text in one pass

Symptom: op5_licenses took 466 CPU seconds a GB, though only 4 % of 12,000 stored texts matched any rule.
Evidence: Each text was searched for 110 keywords one after another, also inside words ("icu" in "difficult"); the 28 % of texts that passed were then searched again for the keyword of each of 212 rules.
Fix: One regular expression, grouped by first letter, collects the keywords that start at a word; only their rules are tried. Two rules got keywords that start a word, one of them as two rules, with the same matches.
Effect: at 0.6 GB of input CPU 703 -> 362 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 57 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5567 -> 2196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 137 -> 53 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 278 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,9 +1,9 @@
 """Licence detection with ordered signature rules.
 
-Texts become plain words, each after one space.  A rule is tried only where its
-keyword occurs.  Every match is an interval of words; a match that lies inside
-another one of the same or a better priority is suppressed, so that "gnu general
-public license version 3" is not also reported as the unversioned family.
+Texts become plain words, each after one space.  One pass finds the keywords of a
+text, and only their rules are tried.  Every match is an interval of words; a match
+that lies inside another one of the same or a better priority is suppressed, so that
+"gnu general public license version 3" is not also reported as the unversioned family.
 All of it is built-in column functions.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from importlib.resources import files
+from itertools import groupby
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,9 +55,19 @@ def _places(words: Column, expression: Column, mark: str) -> Column:
     return F.filter(F.transform(marked, lambda w, i: F.when(F.contains(w, F.lit(mark)), i - 1)), lambda i: i.isNotNull())
 
 
-def matches(words: Column, rules: Column) -> Column:
+def found_stems(words: Column, stems: list[str]) -> Column:
+    """The stems that start at a word of the text.  They are grouped by first letter,
+    so that most words are passed over after one comparison per letter."""
+    letters = [
+        f"{first}(?:{'|'.join(stem[1:] for stem in of_letter)})"
+        for first, of_letter in groupby(sorted(stems), lambda stem: stem[0])
+    ]
+    return F.array_distinct(F.regexp_extract_all(words, F.lit(f" (?=({'|'.join(letters)}))"), 1))
+
+
+def matches(words: Column, stems: Column, rules: Column) -> Column:
     """Intervals of words (start, end inclusive) that the rules match, rule by rule.
-    ``words`` must begin and end with a space."""
+    ``words`` must begin and end with a space, ``stems`` are those found in it."""
 
     def of_rule(rule: Column) -> Column:
         places = F.arrays_zip(
@@ -69,7 +80,7 @@ def matches(words: Column, rules: Column) -> Column:
 
     tried = F.filter(
         rules,
-        lambda r: F.contains(words, r["keyword"]) & F.rlike(words, F.concat(F.lit(" (?:"), r["expression"], F.lit(") "))),
+        lambda r: F.array_contains(stems, r["stem"]) & F.rlike(words, F.concat(F.lit(" (?:"), r["expression"], F.lit(") "))),
     )
     return F.flatten(F.transform(tried, of_rule))
 
@@ -98,9 +109,10 @@ def unsuppressed(found: Column) -> Column:
     return F.aggregate(ordered, start, add, lambda state: state["kept"])
 
 
-def _rule_table(rules: list[tuple[int, str, str, str]]) -> Column:
+def _rule_table(rules: list[tuple[int, str, str, str]], stems: list[str]) -> Column:
+    stem_of = lambda keyword: next(stem for stem in stems if keyword.startswith(stem))
     return F.array(*[
-        F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(k).alias("keyword"), F.lit(e).alias("expression"))
+        F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(stem_of(k)).alias("stem"), F.lit(e).alias("expression"))
         for p, label, k, e in rules
     ])
 
@@ -115,23 +127,22 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     """
     rules = signature_rules()
     phrases = [(1, label, phrase, re.escape(phrase).replace("\\ ", " ")) for phrase, label in PHRASES.items()]
-    # A keyword that holds another one need not be looked for on its own.
+    # A keyword that starts with another one need not be looked for on its own.
     keywords = {keyword for _, _, keyword, _ in rules + phrases}
-    shortest = sorted(k for k in keywords if not any(other in k for other in keywords - {k}))
+    stems = [k for k in keywords if not any(k.startswith(other) for other in keywords - {k})]
     rows = documents.select("doc_id", spaced_words(whole_text()).alias("_plain"))
     rows = rows.select(
         "doc_id",
         F.when(F.col("_plain") == "", 0).otherwise(F.length("_plain") - F.length(F.replace("_plain", F.lit(" "))) + 1).cast("long").alias("n_words"),
         F.concat(F.lit(" "), "_plain", F.lit(" ")).alias("_words"),
     )
-    words, none = F.col("_words"), F.array().cast(f"array<{SPAN}>")
-    some = F.lit(False)
-    for keyword in shortest:
-        some = some | F.contains(words, F.lit(keyword))
-    return rows.withColumn("_some", some).select(
+    rows = rows.withColumn("_stems", found_stems(F.col("_words"), stems))
+    words, found, none = F.col("_words"), F.col("_stems"), F.array().cast(f"array<{SPAN}>")
+    some = F.size(found) > 0
+    return rows.select(
         "doc_id", "n_words",
-        F.when(F.col("_some"), matches(words, _rule_table(phrases))).otherwise(none).alias("phrases"),
-        F.when(F.col("_some"), unsuppressed(matches(words, _rule_table(rules)))).otherwise(none).alias("detections"),
+        F.when(some, matches(words, found, _rule_table(phrases, stems))).otherwise(none).alias("phrases"),
+        F.when(some, unsuppressed(matches(words, found, _rule_table(rules, stems)))).otherwise(none).alias("detections"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import os
 import random
+import re
 import weakref
 import zlib
 from hashlib import sha256
@@ -302,10 +303,24 @@ def test_licences(spark, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+def test_licence_keywords_are_found_in_one_pass(spark):
+    # Licence lines made up for the test.
+    texts = ["0BSD license or zero-clause BSD", "for noncommercial use only", "a limit on difficult musicals", "(LGPL v3)", "FreeBSD BSD license"]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    labels = {i: [m.label for m in row.detections] for i, row in by_id(found).items()}
+    assert labels == {0: ["0bsd", "0bsd"], 1: ["non-commercial"], 2: [], 3: ["lgpl-3.0"], 4: ["bsd-2-clause"]}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1 and "Contains(_words" not in plan
+
+
 def test_licence_rules_hold_their_keyword():
     rules = licenses.signature_rules()
     assert len(rules) > 200 and {priority for priority, *_ in rules} == {1, 2, 3}
     assert all(set(keyword) <= set("abcdefghijklmnopqrstuvwxyz0123456789 ") for _, _, keyword, _ in rules)
+    for _, _, keyword, expression in rules:
+        # A keyword starts a word: it stands first, or after a space, a bar or a group.
+        without_options = re.sub(r"\(\?:[^()]*\)\?", "", expression)
+        assert re.search(rf"(?:^| |\||\(\?:|\)\??){keyword}", f"{expression} {without_options}")
 
 
 def test_mix_comes_near_its_targets(spark, documents, nothing):
