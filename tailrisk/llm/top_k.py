@@ -19,6 +19,8 @@ from tailrisk.llm.tables import read_corpus_table
 from tailrisk.workspace import materialize, ship_package
 
 QUERY_BLOCK = 1024
+# Queries dealt to a task: a little less than four blocks, as dealing is not quite even.
+QUERIES_DEALT = QUERY_BLOCK * 7 // 2
 CANDIDATE_BLOCK = 2048
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
@@ -42,6 +44,14 @@ def blocks(vectors: DataFrame, rows_at_once: int) -> DataFrame:
     return vectors.select("id", "vector", "low").mapInPandas(pack, BLOCK)
 
 
+def dealt(queries: DataFrame, count: int) -> DataFrame:
+    """About ``count`` queries, spread evenly over as many partitions as they fill.
+
+    Each partition is scored against each part of the candidates by a task of its own.
+    Many small ones would give nearly empty blocks, and a few large ones long tasks."""
+    return queries.repartition(max(1, -(-count // QUERIES_DEALT)))
+
+
 class Block:
     def __init__(self, ids: bytes, vectors: bytes, size: int, low: bytes):
         self.ids, self.low = np.frombuffer(ids, "int64"), np.frombuffer(low, "int64")
@@ -125,13 +135,15 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """
     ship_package(queries.sparkSession)
     bound = candidates.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 0
-    reach = queries.agg(F.max(F.aggregate("vector", F.lit(0).cast("long"), lambda s, x: s + F.abs(x)))).first()[0] or 0
-    bits = -(-((bound * reach).bit_length() + 1) // BIN_BITS) * BIN_BITS  # whole steps
+    absolute_sum = F.aggregate("vector", F.lit(0).cast("long"), lambda s, x: s + F.abs(x))
+    reach, count = queries.agg(F.max(absolute_sum), F.count("*")).first()
+    bits = -(-((bound * (reach or 0)).bit_length() + 1) // BIN_BITS) * BIN_BITS  # whole steps
     lowest = -(1 << (bits - 1))
     no_score = lowest - 1
 
     queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
-    queries = materialize(queries.withColumns({"low": F.lit(lowest).cast("long"), "above": F.lit(0).cast("long")}))
+    queries = queries.withColumns({"low": F.lit(lowest).cast("long"), "above": F.lit(0).cast("long")})
+    queries = materialize(dealt(queries, count))
     packed = blocks(candidates.withColumn("low", F.lit(0).cast("long")), CANDIDATE_BLOCK)
     packed = materialize(packed.toDF(*[f"candidate_{c}" for c in packed.columns]))
     shift = bits
@@ -149,13 +161,12 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
             .agg(F.max(F.struct("bin", (F.col("_sum") - F.col("n")).alias("over"))).alias("_at"))
         )
         # A query with fewer than k candidates reaches no bin and keeps its low.
-        queries = materialize(
-            queries.join(reached, "id", "left").select(
-                "id", "vector",
-                (F.col("low") + F.coalesce(F.col("_at.bin"), F.lit(0)).cast("long") * (1 << shift)).alias("low"),
-                (F.col("above") + F.coalesce(F.col("_at.over"), F.lit(0))).alias("above"),
-            )
+        queries = queries.join(reached, "id", "left").select(
+            "id", "vector",
+            (F.col("low") + F.coalesce(F.col("_at.bin"), F.lit(0)).cast("long") * (1 << shift)).alias("low"),
+            (F.col("above") + F.coalesce(F.col("_at.over"), F.lit(0))).alias("above"),
         )
+        queries = materialize(dealt(queries, count))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = scores_from_low(blocks(queries, QUERY_BLOCK).crossJoin(packed), k, no_score)
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

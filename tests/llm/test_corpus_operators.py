@@ -193,6 +193,21 @@ def test_sketch_agreement_estimates_similarity():
     assert (rows != np.uint64(2**64 - 1)).all()
 
 
+@pytest.mark.parametrize("partitions", [1, 60])
+def test_top_k_deals_queries_out_in_even_blocks(spark, monkeypatch, partitions):
+    packed, pack = [], top_k.blocks
+
+    def kept(vectors, rows_at_once):
+        packed.append((rows_at_once, pack(vectors, rows_at_once)))
+        return packed[-1][1]
+
+    monkeypatch.setattr(top_k, "blocks", kept)
+    frame = spark.range(0, 9000, 1, partitions).select("id", F.array(F.col("id") % 50, F.col("id") % 7).alias("vector"))
+    top_k.exact_top_k(frame, frame.limit(30), 3)
+    for sizes in ([r.size for r in made.select("size").collect()] for rows, made in packed if rows == top_k.QUERY_BLOCK):
+        assert len(sizes) == 9 and sum(sizes) == 9000  # three tasks with two full blocks and most of a third each
+
+
 def test_top_k_matches_brute_force(spark):
     draw = np.random.default_rng(2)
     vectors = draw.integers(-3, 4, (150, 6)).tolist()  # small numbers give many ties
